@@ -17,12 +17,12 @@ LAST_DAY = dt.date(2025, 12, 31)
 
 def parse_uk_date(c: Column) -> Column:
     """Statement dates: day/month/year, zero-padded or not; anything else is NULL."""
-    return F.when(c.rlike(UK_DATE_RE), F.try_to_date(c, F.lit("d/M/yyyy")))
+    return F.when(c.rlike(UK_DATE_RE), F.try_to_date(c, "d/M/yyyy"))
 
 
 def parse_iso_date(c: Column) -> Column:
     """Quote dates: yyyy-MM-dd; anything else is NULL."""
-    return F.when(c.rlike(ISO_DATE_RE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(ISO_DATE_RE), F.try_to_date(c, "yyyy-MM-dd"))
 
 
 def month_start(c: Column) -> Column:

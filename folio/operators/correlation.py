@@ -16,6 +16,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.session import ship_package
+
 _PARTIAL = "isin_a string, isin_b string, n long, sa double, sb double, saa double, sbb double, sab double"
 
 
@@ -49,6 +51,7 @@ def _block_sums(pdf: pd.DataFrame) -> pd.DataFrame:
 def pairwise_correlation(returns: DataFrame, min_common: int = 60) -> DataFrame:
     """``returns``: isin, quote_date, log_ret (one row per key). Pairs isin_a < isin_b."""
     blocks = returns.where(F.col("log_ret").isNotNull()).withColumn("_block", F.trunc("quote_date", "month"))
+    ship_package()
     partial = blocks.groupBy("_block").applyInPandas(
         lambda pdf: _block_sums(pdf.sort_values("isin")), _PARTIAL
     )

@@ -77,8 +77,8 @@ def late_rows(dated: DataFrame) -> DataFrame:
     per_del = dated.groupBy("delivery_id", "feed_nm", "customer_id", "landed_ts").agg(F.max("bdate").alias("_max"))
     w = (
         Window.partitionBy("feed_nm", "customer_id")
-        .orderBy(F.col("landed_ts").cast("double"))
-        .rangeBetween(Window.unboundedPreceding, -1e-7)
+        .orderBy(F.unix_micros(F.col("landed_ts").cast("timestamp")))
+        .rangeBetween(Window.unboundedPreceding, -1)
     )
     prior = per_del.withColumn("_prior", F.max("_max").over(w)).select("delivery_id", "_prior")
     j = dated.join(prior, "delivery_id").where(F.col("bdate") < F.col("_prior"))

@@ -49,7 +49,7 @@ def scan_feed(spark: SparkSession, feed: Feed, feed_dir: str) -> DataFrame:
     return df.withColumn("_source_path", F.col("_metadata.file_path"))
 
 
-def raw_rows(scanned: DataFrame, feed: Feed, manifest: DataFrame | None) -> DataFrame:
+def raw_rows(scanned: DataFrame, feed: Feed, manifest: DataFrame | None, keep_delivery: bool = False) -> DataFrame:
     """Required-column drop, audit columns and the declared column order."""
     kept = drop_null_key(scanned, feed.required_column)
     source = F.col("_source_path")
@@ -58,7 +58,8 @@ def raw_rows(scanned: DataFrame, feed: Feed, manifest: DataFrame | None) -> Data
         kept = kept.join(names, "delivery_id", "left")
         source = F.coalesce(F.col("_landing_file"), source)
     audited = add_audit(kept, source, feed.system)
-    return audited.select(*[col_of(c) for c in feed.columns], *AUDIT_COLUMNS)
+    extra = ["delivery_id"] if keep_delivery and "delivery_id" in scanned.columns else []
+    return audited.select(*[col_of(c) for c in feed.columns], *AUDIT_COLUMNS, *extra)
 
 
 def feed_properties(feed: Feed) -> dict[str, str]:
@@ -105,3 +106,46 @@ def load_feeds(spark: SparkSession, feeds: tuple[Feed, ...], feed_dirs: dict[str
         r = load_feed(spark, f, feed_dirs[f.name], manifest)
         out.append((r.table_name, r.rows_read, r.rows_kept))
     return spark.createDataFrame(out, "table_name string, rows_read bigint, rows_kept bigint")
+
+
+def typed_cells(cells: DataFrame, feed: Feed) -> DataFrame:
+    """Type delivered text cells by the declared schema, as the CSV reader does.
+
+    Empty text is NULL; doubles accept decimal or exponent literals (trimmed)
+    and NaN / Inf / Infinity; integers accept an optional sign and digits in
+    range and nothing else. Columns bind by name.
+    """
+    from pyspark.sql.types import DoubleType, IntegerType, LongType
+
+    from folio.functions.numbers import lenient_double, strict_int, strict_long
+    from folio.functions.text import blank_to_null
+
+    out = []
+    for f in feed.schema.fields:
+        c = col_of(f.name)
+        if isinstance(f.dataType, DoubleType):
+            out.append(lenient_double(c).alias(f.name))
+        elif isinstance(f.dataType, IntegerType):
+            out.append(strict_int(c).alias(f.name))
+        elif isinstance(f.dataType, LongType):
+            out.append(strict_long(c).alias(f.name))
+        else:
+            out.append(blank_to_null(c).alias(f.name))
+    return cells.select(*out, *[x for x in ("delivery_id",) if x in cells.columns])
+
+
+def load_parquet_feed(spark: SparkSession, feed: Feed, cells: DataFrame, manifest: DataFrame) -> LoadResult:
+    """Ingest a feed delivered as Parquet text cells (bound by name) into ``brz_<feed>``."""
+    ensure_layers(spark)
+    obs = Observation(f"load_parquet_{feed.name}")
+    typed = typed_cells(cells, feed).observe(
+        obs,
+        F.count(F.lit(1)).alias("rows_read"),
+        F.count_if(col_of(feed.required_column).isNull()).alias("rows_dropped"),
+    )
+    typed = typed.withColumn("_source_path", F.lit(None).cast("string"))
+    table = publish(raw_rows(typed, feed, manifest), "raw", feed.table, feed.comment, feed_properties(feed))
+    metrics = obs.get
+    read = int(metrics.get("rows_read", 0) or 0)
+    dropped = int(metrics.get("rows_dropped", 0) or 0)
+    return LoadResult(table, feed.table, read, read - dropped)

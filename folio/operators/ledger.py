@@ -44,7 +44,7 @@ TRADE_ROLES = {
 
 def latest_share_plan_statements(rows: DataFrame) -> DataFrame:
     """Rows of each customer's latest share-plan statement (by the date in its file name)."""
-    file_date = F.try_to_date(F.regexp_extract("landing_file", r"statement_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1), F.lit("yyyy-MM-dd"))
+    file_date = F.try_to_date(F.regexp_extract("landing_file", r"statement_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1), "yyyy-MM-dd")
     tagged = rows.withColumn("_file_date", file_date)
     latest = (
         tagged.select("customer_id", "delivery_id", "_file_date", "landed_ts")

@@ -43,8 +43,10 @@ def upsert_deliveries(
     w = Window.orderBy("landed_ts", "delivery_id")
     size = deliveries_per_merge or 1 << 62
     # One row per pending delivery (file metadata, not data rows), numbered in arrival order.
-    # Checkpointed so the batch numbering is fixed before the log starts to grow.
-    numbered = pending.withColumn("_batch", F.floor((F.row_number().over(w) - 1) / F.lit(size))).checkpoint(eager=True)
+    # Written out so the batch numbering is fixed before the log starts to grow.
+    plan_path = f"{state_root}/plans/{new_id()}"
+    pending.withColumn("_batch", F.floor((F.row_number().over(w) - 1) / F.lit(size))).write.parquet(plan_path)
+    numbered = spark.read.parquet(plan_path)
     batches = [r[0] for r in numbered.select("_batch").distinct().orderBy("_batch").collect()]
     current = latest(log, "seq", "version")
     seq_row = done.agg(F.max("seq")).collect()[0][0]

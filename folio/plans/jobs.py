@@ -560,3 +560,12 @@ def append_trade_history(spark: SparkSession, root: str) -> DataFrame:
 
 def layers(spark: SparkSession) -> None:
     ensure_layers(spark)
+
+
+def ingest_parquet_landing(spark: SparkSession, root: str, feeds: tuple = (DIM_CUSTOMER,)) -> DataFrame:
+    """Load feeds delivered as Parquet landing files, binding columns by name, into their raw tables."""
+    from folio.operators.ingest import load_parquet_feed
+
+    lz = _lz(spark, root)
+    tables = [load_parquet_feed(spark, f, lz.cells(f), lz.manifest()).table for f in feeds]
+    return reduce(DataFrame.unionByName, tables)

@@ -32,3 +32,20 @@ def apply_recommended(spark: SparkSession) -> None:
     """Runtime settings the jobs are tuned for (all can be changed at run time)."""
     for k, v in RECOMMENDED_CONF.items():
         spark.conf.set(k, v)
+
+
+def ship_package() -> None:
+    """Serialize this package's Python functions by value for Python workers.
+
+    Pandas UDFs defined here then run on executors that do not have the
+    package installed; only pandas, numpy and pyarrow are needed there.
+    """
+    import sys
+
+    from pyspark import cloudpickle
+
+    pkg = sys.modules[__name__.split(".")[0]]
+    try:
+        cloudpickle.register_pickle_by_value(pkg)
+    except ValueError:
+        pass

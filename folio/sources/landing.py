@@ -63,10 +63,10 @@ class Landing:
         and ``is_replay``. With ``drop_replays`` the rows of replayed deliveries
         are left out.
         """
-        d = self.deliveries((feed.name,)).select(
-            "delivery_id", "landing_file", "customer_id", "landed_ts", "header_line", "is_replay"
-        )
-        rows = self.cells(feed).join(d, "delivery_id", "left")
+        cells = self.cells(feed)
+        attrs = [c for c in ("landing_file", "customer_id", "landed_ts", "header_line", "is_replay") if c not in cells.columns]
+        d = self.deliveries((feed.name,)).select("delivery_id", *attrs)
+        rows = cells.join(d, "delivery_id", "left")
         if drop_replays:
             rows = rows.where(~F.coalesce(F.col("is_replay"), F.lit(False)))
         return rows

@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.functions.joins import join_null_safe
+
 from folio.functions.dates import parse_iso_date, parse_uk_date
 from folio.functions.numbers import LITERAL_RE
 from folio.functions.text import col_of
@@ -95,7 +97,7 @@ def statement_gaps(manifest: DataFrame, feed_names: list[str]) -> DataFrame:
     every = span.where(F.col("_hi") - F.col("_lo") > 1).select(
         "feed_nm", "customer_id", F.explode(F.sequence(F.col("_lo") + 1, F.col("_hi") - 1)).alias("year")
     )
-    return every.join(years, ["feed_nm", "customer_id", "year"], "left_anti").select(
+    return join_null_safe(every, years, ["feed_nm", "customer_id", "year"], "left_anti").select(
         "feed_nm", "customer_id", F.col("year").alias("missing_year")
     )
 

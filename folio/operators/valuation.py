@@ -16,6 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from folio.functions.joins import join_null_safe
+
 from folio.functions.dates import FIRST_DAY, LAST_DAY, business_days, is_weekday
 from folio.operators.holdings import POSITION
 
@@ -69,7 +71,7 @@ def month_end_positions(ledger: DataFrame, first: dt.date = FIRST_DAY, last: dt.
             F.sequence(F.col("_m0"), F.greatest(F.col("_m0"), F.last_day(F.lit(last))), F.expr("interval 1 month"))
         ).alias("valuation_date"),
     ).withColumn("valuation_date", F.last_day("valuation_date"))
-    j = grid.join(monthly, [*POSITION, "valuation_date"], "left")
+    j = join_null_safe(grid, monthly, [*POSITION, "valuation_date"], "left")
     w = Window.partitionBy(*POSITION).orderBy("valuation_date").rowsBetween(Window.unboundedPreceding, 0)
     run = j.select(
         *POSITION,

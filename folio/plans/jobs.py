@@ -16,6 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.functions.joins import join_null_safe
+
 from folio.functions.dates import LAST_DAY
 from folio.functions.numbers import lenient_double
 from folio.functions.text import blank_to_null, norm_name
@@ -289,7 +291,7 @@ def unrealized_gains(spark: SparkSession, root: str, valuation_date: dt.date = L
     ledger = ledger_of(lz)
     v = perf.at_date(val.valuation_month_end(ledger, daily_quotes(lz)), valuation_date).where(F.col("units") != 0)
     pools = hold.average_cost_pools(ledger).select(*hold.POSITION, "pool_cost")
-    j = v.join(pools, list(hold.POSITION), "left")
+    j = join_null_safe(v, pools, list(hold.POSITION), "left")
     return j.select(
         *hold.POSITION, "units", "value", "net_invested",
         (F.col("value") - F.col("net_invested")).alias("gain_vs_invested"),

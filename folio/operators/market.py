@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from folio.functions.dates import week_start, weekdays_between
 
-_BY_DATE = Window.partitionBy("isin").orderBy("quote_date")
+
+def _by_date() -> Window:
+    return Window.partitionBy("isin").orderBy("quote_date")
 
 
 def resample(quotes: DataFrame, period: str) -> DataFrame:
@@ -37,8 +39,8 @@ def resample(quotes: DataFrame, period: str) -> DataFrame:
 
 def daily_returns(quotes: DataFrame) -> DataFrame:
     """Simple and log return between consecutive quote dates, with the gap in days."""
-    prev_p = F.lag("price_gbp").over(_BY_DATE)
-    prev_d = F.lag("quote_date").over(_BY_DATE)
+    prev_p = F.lag("price_gbp").over(_by_date())
+    prev_d = F.lag("quote_date").over(_by_date())
     r = quotes.select("isin", "quote_date", F.col("price_gbp").alias("price"), prev_p.alias("prev_price"), prev_d.alias("prev_date"))
     r = r.where(F.col("prev_date").isNotNull())
     ret = F.col("price") / F.col("prev_price") - 1
@@ -54,7 +56,7 @@ def daily_returns(quotes: DataFrame) -> DataFrame:
 
 
 def rolling_volatility(returns: DataFrame, window: int = 21, periods_per_year: int = 252) -> DataFrame:
-    w = _BY_DATE.rowsBetween(-(window - 1), 0)
+    w = _by_date().rowsBetween(-(window - 1), 0)
     n = F.count("log_ret").over(w)
     sd = F.stddev_samp("log_ret").over(w)
     return returns.select(
@@ -66,7 +68,7 @@ def rolling_volatility(returns: DataFrame, window: int = 21, periods_per_year: i
 
 
 def moving_averages(quotes: DataFrame, short: int = 20, long: int = 50) -> DataFrame:
-    ws, wl = _BY_DATE.rowsBetween(-(short - 1), 0), _BY_DATE.rowsBetween(-(long - 1), 0)
+    ws, wl = _by_date().rowsBetween(-(short - 1), 0), _by_date().rowsBetween(-(long - 1), 0)
     ma = quotes.select(
         "isin",
         "quote_date",
@@ -75,7 +77,7 @@ def moving_averages(quotes: DataFrame, short: int = 20, long: int = 50) -> DataF
         F.when(F.count("price_gbp").over(wl) >= long, F.avg("price_gbp").over(wl)).alias(f"ma_{long}"),
     )
     s, l = F.col(f"ma_{short}"), F.col(f"ma_{long}")
-    ps, pl = F.lag(s).over(_BY_DATE), F.lag(l).over(_BY_DATE)
+    ps, pl = F.lag(s).over(_by_date()), F.lag(l).over(_by_date())
     both = s.isNotNull() & l.isNotNull() & ps.isNotNull() & pl.isNotNull()
     cross = F.when(both & (s > l) & (ps <= pl), F.lit("up")).when(both & (s < l) & (ps >= pl), F.lit("down"))
     return ma.withColumn("cross", cross)
@@ -83,7 +85,7 @@ def moving_averages(quotes: DataFrame, short: int = 20, long: int = 50) -> DataF
 
 def drawdowns(quotes: DataFrame) -> DataFrame:
     """Largest peak-to-trough fall per ISIN with peak, trough and recovery dates."""
-    run = _BY_DATE.rowsBetween(Window.unboundedPreceding, 0)
+    run = _by_date().rowsBetween(Window.unboundedPreceding, 0)
     dd = quotes.select(
         "isin", "quote_date", F.col("price_gbp").alias("price"), F.max("price_gbp").over(run).alias("peak")
     ).withColumn("dd", 1 - F.col("price") / F.col("peak"))
@@ -110,7 +112,7 @@ def drawdowns(quotes: DataFrame) -> DataFrame:
 
 def quote_gaps(quotes: DataFrame) -> DataFrame:
     """Runs of missing Monday-to-Friday dates between consecutive quotes of an ISIN."""
-    g = quotes.select("isin", F.lag("quote_date").over(_BY_DATE).alias("p"), F.col("quote_date").alias("t")).where(F.col("p").isNotNull())
+    g = quotes.select("isin", F.lag("quote_date").over(_by_date()).alias("p"), F.col("quote_date").alias("t")).where(F.col("p").isNotNull())
     g = g.withColumn("missing", weekdays_between(F.col("p"), F.col("t"))).where("missing >= 1")
     nxt = F.date_add("p", 1)
     gap_start = F.when(F.dayofweek(nxt) == 7, F.date_add("p", 3)).when(F.dayofweek(nxt) == 1, F.date_add("p", 2)).otherwise(nxt)
@@ -120,7 +122,7 @@ def quote_gaps(quotes: DataFrame) -> DataFrame:
 
 
 def price_outliers(returns: DataFrame, lookback: int = 60, threshold: float = 6.0) -> DataFrame:
-    w = _BY_DATE.rowsBetween(-lookback, -1)
+    w = _by_date().rowsBetween(-lookback, -1)
     s = returns.select(
         "isin", "quote_date", "price", "prev_price", "log_ret",
         F.stddev_samp("log_ret").over(w).alias("sigma"), F.count("log_ret").over(w).alias("_n"),

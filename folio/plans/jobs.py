@@ -351,14 +351,18 @@ def approx_distinct_holders(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def approx_top_funds(spark: SparkSession, root: str, k: int = 20) -> DataFrame:
+def approx_top_funds(spark: SparkSession, root: str, k: int = 20, min_share: float = 0.01) -> DataFrame:
     """Most traded fund names by rows; counts combine map-side, so only one row per name and task is shuffled."""
     lz = _lz(spark, root)
     names = [lz.cells(f).select(F.col("InvestmentName").alias("n")) for f in TRADE_FEEDS] + [
         lz.cells(FUND_PLATFORM).select(F.col("fund_name").alias("n"))
     ]
     allnames = reduce(DataFrame.unionByName, names).select(norm_name(F.col("n")).alias("name"))
-    return allnames.groupBy("name").agg(F.count(F.lit(1)).alias("est_count")).orderBy(F.col("est_count").desc(), "name").limit(k)
+    counts = allnames.groupBy("name").agg(F.count(F.lit(1)).alias("est_count"))
+    # Names under min_share of all rows are never reported; the total is one scalar aggregate.
+    total = counts.agg(F.sum("est_count")).collect()[0][0] or 0
+    top = counts.where(F.col("est_count") >= F.lit(min_share * total)).orderBy(F.col("est_count").desc(), "name").limit(k)
+    return top
 
 
 def asset_return_correlation(spark: SparkSession, root: str, min_common: int = 60) -> DataFrame:

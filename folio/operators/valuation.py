@@ -16,7 +16,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions.joins import join_null_safe
 
 from folio.functions.dates import FIRST_DAY, LAST_DAY, business_days, is_weekday
 from folio.operators.holdings import POSITION
@@ -57,29 +56,33 @@ def month_end_calendar(ledger_or_any: DataFrame, first: dt.date = FIRST_DAY, las
 def month_end_positions(ledger: DataFrame, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> DataFrame:
     """Units and net invested per position at every month end from its first trade.
 
-    Trades are first summed per position and month; the month grid is then
-    generated per position (bounded by the calendar) and the sums run forward.
+    Trades are summed per position and month, the sums run forward over the
+    position's trading months (one window, partitioned by position), and each
+    trading month is then exploded into the month ends up to the next trading
+    month, so the month grid is generated without a join.
     """
     t = ledger.where(F.col("isin").isNotNull())
-    monthly = t.groupBy(*POSITION, F.last_day("trade_date").alias("valuation_date")).agg(
+    monthly = t.groupBy(*POSITION, F.last_day("trade_date").alias("_m")).agg(
         F.sum("units").alias("d_units"), F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).alias("d_amount")
     )
-    start = monthly.groupBy(*POSITION).agg(F.min("valuation_date").alias("_m0"))
-    grid = start.select(
+    w = Window.partitionBy(*POSITION).orderBy("_m")
+    run = monthly.select(
         *POSITION,
-        F.explode(
-            F.sequence(F.col("_m0"), F.greatest(F.col("_m0"), F.last_day(F.lit(last))), F.expr("interval 1 month"))
-        ).alias("valuation_date"),
-    ).withColumn("valuation_date", F.last_day("valuation_date"))
-    j = join_null_safe(grid, monthly, [*POSITION, "valuation_date"], "left")
-    w = Window.partitionBy(*POSITION).orderBy("valuation_date").rowsBetween(Window.unboundedPreceding, 0)
-    run = j.select(
-        *POSITION,
-        "valuation_date",
-        F.sum(F.coalesce(F.col("d_units"), F.lit(0.0))).over(w).alias("units"),
-        F.sum(F.coalesce(F.col("d_amount"), F.lit(0.0))).over(w).alias("net_invested"),
+        "_m",
+        F.sum("d_units").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("units"),
+        F.sum("d_amount").over(w.rowsBetween(Window.unboundedPreceding, 0)).alias("net_invested"),
+        F.lead("_m").over(w).alias("_next"),
     )
-    return run.where((F.col("valuation_date") >= F.last_day(F.lit(first))) & (F.col("valuation_date") <= F.lit(last)))
+    # Month numbers (year * 12 + month - 1) make the month arithmetic exact.
+    def month_no(c):
+        return F.year(c) * 12 + F.month(c) - 1
+
+    lo, hi = first.year * 12 + first.month - 1, last.year * 12 + last.month - 1
+    start = F.greatest(month_no(F.col("_m")), F.lit(lo))
+    stop = F.least(F.coalesce(month_no(F.col("_next")) - 1, F.lit(hi)), F.lit(hi))
+    spans = run.where(start <= stop).select(*POSITION, "units", "net_invested", F.explode(F.sequence(start, stop)).alias("_k"))
+    valuation_date = F.last_day(F.make_date(F.floor(F.col("_k") / 12).cast("int"), (F.col("_k") % 12 + 1).cast("int"), F.lit(1)))
+    return spans.select(*POSITION, valuation_date.alias("valuation_date"), "units", "net_invested")
 
 
 def valuation_month_end(ledger: DataFrame, quotes: DataFrame, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> DataFrame:

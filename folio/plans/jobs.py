@@ -71,8 +71,26 @@ def cash_of(lz: Landing, feeds=CASH_FEEDS) -> DataFrame:
     return cash_ops.union_ledgers([cash_ops.cash_ledger(lz.rows(f, drop_replays=True), f) for f in feeds])
 
 
+def curated_ledger(lz: Landing) -> DataFrame:
+    """The trade ledger written as slv_trade_ledger, once per job, then read back.
+
+    Jobs that use the ledger several times read the stored table instead of
+    re-deriving it from the landing files in every branch of their plan.
+    """
+    if "ledger" not in lz.memo:
+        lz.memo["ledger"] = publish(ledger_of(lz), "curated", "slv_trade_ledger", "Signed trades of every statement feed")
+    return lz.memo["ledger"]
+
+
+def curated_quotes(lz: Landing) -> DataFrame:
+    """Daily prices written as slv_quotes_daily, once per job, then read back."""
+    if "quotes" not in lz.memo:
+        lz.memo["quotes"] = publish(daily_quotes(lz), "curated", "slv_quotes_daily", "Daily price per ISIN")
+    return lz.memo["quotes"]
+
+
 def valuation_of(lz: Landing) -> DataFrame:
-    return val.valuation_month_end(ledger_of(lz), daily_quotes(lz))
+    return val.valuation_month_end(curated_ledger(lz), curated_quotes(lz))
 
 
 def account_values_of(lz: Landing) -> DataFrame:
@@ -80,7 +98,7 @@ def account_values_of(lz: Landing) -> DataFrame:
 
 
 def account_returns_of(lz: Landing) -> DataFrame:
-    return perf.account_returns(account_values_of(lz), ledger_of(lz))
+    return perf.account_returns(account_values_of(lz), curated_ledger(lz))
 
 
 def assets_current_of(lz: Landing) -> DataFrame:
@@ -106,7 +124,7 @@ def standardize_quotations(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_quotations(spark: SparkSession, root: str) -> DataFrame:
     """One price per ISIN and date, restatements replacing earlier prices; table slv_quotes_daily."""
-    return publish(daily_quotes(_lz(spark, root)), "curated", "slv_quotes_daily", "Daily price per ISIN")
+    return curated_quotes(_lz(spark, root))
 
 
 def upsert_curated_quotes(spark: SparkSession, root: str, deliveries_per_merge: int | None = None, max_merges: int | None = None) -> DataFrame:
@@ -199,7 +217,7 @@ def upsert_dim_customer(spark: SparkSession, root: str, deliveries_per_merge: in
 
 
 def trade_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return publish(ledger_of(_lz(spark, root)), "curated", "slv_trade_ledger", "Signed trades of every statement feed")
+    return curated_ledger(_lz(spark, root))
 
 
 def resolve_truncated_names(spark: SparkSession, root: str) -> DataFrame:
@@ -288,8 +306,8 @@ def realized_gains_average_cost(spark: SparkSession, root: str) -> DataFrame:
 
 def unrealized_gains(spark: SparkSession, root: str, valuation_date: dt.date = LAST_DAY) -> DataFrame:
     lz = _lz(spark, root)
-    ledger = ledger_of(lz)
-    v = perf.at_date(val.valuation_month_end(ledger, daily_quotes(lz)), valuation_date).where(F.col("units") != 0)
+    ledger = curated_ledger(lz)
+    v = perf.at_date(valuation_of(lz), valuation_date).where(F.col("units") != 0)
     pools = hold.average_cost_pools(ledger).select(*hold.POSITION, "pool_cost")
     j = join_null_safe(v, pools, list(hold.POSITION), "left")
     return j.select(
@@ -385,7 +403,7 @@ def account_value_monthly(spark: SparkSession, root: str) -> DataFrame:
 
 def daily_assets_under_management(spark: SparkSession, root: str) -> DataFrame:
     lz = _lz(spark, root)
-    return val.daily_aum(ledger_of(lz), daily_quotes(lz))
+    return val.daily_aum(curated_ledger(lz), curated_quotes(lz))
 
 
 def account_returns_monthly(spark: SparkSession, root: str) -> DataFrame:
@@ -398,7 +416,7 @@ def time_weighted_return(spark: SparkSession, root: str) -> DataFrame:
 
 def money_weighted_return(spark: SparkSession, root: str) -> DataFrame:
     lz = _lz(spark, root)
-    return perf.money_weighted(ledger_of(lz), account_values_of(lz))
+    return perf.money_weighted(curated_ledger(lz), account_values_of(lz))
 
 
 def risk_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -408,7 +426,7 @@ def risk_metrics(spark: SparkSession, root: str) -> DataFrame:
 def performance_report(spark: SparkSession, root: str) -> DataFrame:
     lz = _lz(spark, root)
     values = account_values_of(lz)
-    return perf.performance_by_year(values, perf.account_returns(values, ledger_of(lz)))
+    return perf.performance_by_year(values, perf.account_returns(values, curated_ledger(lz)))
 
 
 def executive_summary(spark: SparkSession, root: str, valuation_date: dt.date = LAST_DAY, k: int = 5) -> DataFrame:

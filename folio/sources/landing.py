@@ -29,6 +29,7 @@ class Landing:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self.memo: dict[str, DataFrame] = {}
 
     def path(self, table: str) -> str:
         return f"{self.root}/{table}.parquet"
@@ -65,7 +66,9 @@ class Landing:
         """
         cells = self.cells(feed)
         attrs = [c for c in ("landing_file", "customer_id", "landed_ts", "header_line", "is_replay") if c not in cells.columns]
-        d = self.deliveries((feed.name,)).select("delivery_id", *attrs)
+        # The replay window runs over the whole manifest and is filtered afterwards, so every
+        # feed's branch of a plan shares one manifest shuffle (Spark reuses identical exchanges).
+        d = self.deliveries().where(F.col("feed_nm") == feed.name).select("delivery_id", *attrs)
         rows = cells.join(d, "delivery_id", "left")
         if drop_replays:
             rows = rows.where(~F.coalesce(F.col("is_replay"), F.lit(False)))

@@ -12,6 +12,16 @@ from pyspark.sql import functions as F
 # Java regex: with (?U) the class \s covers every Unicode white-space
 # character, including the non-breaking space some providers append.
 _UWS = r"(?U)\s"
+# The same characters as a literal set, for trimming without a regex:
+# tab, line feed, vertical tab, form feed, carriage return, space, next line,
+# no-break space, ogham space mark, en quad .. hair space, line separator,
+# paragraph separator, narrow no-break space, medium mathematical space,
+# ideographic space.
+WHITE_SPACE = (
+    "\t\n\u000b\u000c\r \u0085\u00a0\u1680"
+    + "".join(chr(c) for c in range(0x2000, 0x200B))
+    + "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def quote_ident(name: str) -> str:
@@ -29,8 +39,8 @@ def col_of(name: str) -> Column:
 
 
 def trim_ws(c: Column) -> Column:
-    """Strip leading and trailing Unicode white space."""
-    return F.regexp_replace(c, rf"^{_UWS}+|{_UWS}+$", "")
+    """Strip leading and trailing Unicode white space (a character-set trim, no regex)."""
+    return F.trim(c, F.lit(WHITE_SPACE))
 
 
 def collapse_ws(c: Column) -> Column:

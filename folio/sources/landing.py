@@ -37,7 +37,14 @@ class Landing:
     def cells(self, feed: Feed | str) -> DataFrame:
         """Delivered cells of one feed, every row, as text plus ``delivery_id``."""
         name = feed if isinstance(feed, str) else feed.name
-        return self.spark.read.parquet(self.path(name))
+        df = self.spark.read.parquet(self.path(name))
+        # A landing table held in fewer splits than the cluster has task slots (one small file)
+        # would run all row-level cleaning in a few tasks; spread it once. Large inputs already
+        # arrive in many splits and are left as they are.
+        slots = self.spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < max(2, slots // 2):
+            df = df.repartition(slots)
+        return df
 
     def manifest(self) -> DataFrame:
         return self.spark.read.parquet(self.path(MANIFEST)).select(*MANIFEST_COLUMNS)

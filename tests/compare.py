@@ -60,7 +60,7 @@ def _key(row, float_cols):
     out = []
     for i, v in enumerate(row):
         if i in float_cols and isinstance(v, float):
-            out.append((False, f"{v:.5g}"))
+            out.append((False, f"{v:.9g}"))
             continue
         out.append((v is None, str(v)))
     return tuple(out)

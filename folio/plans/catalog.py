@@ -78,3 +78,20 @@ def register(spark: SparkSession, layer: str, name: str, path: str, comment: str
     if comment:
         spark.sql(f"ALTER TABLE {fqn} SET TBLPROPERTIES ('comment' = {_sql_str(comment)})")
     return spark.table(fqn)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write an intermediate result once to a fresh location under the warehouse and read it back.
+
+    Used by jobs that read the same upstream result in several branches of
+    their plan: the lineage is cut at a stored copy (on the warehouse's
+    shared file system) instead of re-deriving it per branch, and no table
+    owned by another job is touched.
+    """
+    import uuid
+
+    spark = df.sparkSession
+    base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    path = f"{base}/_work/{uuid.uuid4().hex}/{name}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -31,7 +31,7 @@ from folio.operators import performance as perf
 from folio.operators import quotes as qts
 from folio.operators import share_plan as spl
 from folio.operators import valuation as val
-from folio.plans.catalog import ensure_layers, publish, register, table_location
+from folio.plans.catalog import ensure_layers, materialize, publish, register, table_location
 from folio.plans.incremental import append_history, upsert_deliveries
 from folio.plans.state import scope_key
 from folio.sources.feeds import (
@@ -72,20 +72,20 @@ def cash_of(lz: Landing, feeds=CASH_FEEDS) -> DataFrame:
 
 
 def curated_ledger(lz: Landing) -> DataFrame:
-    """The trade ledger written as slv_trade_ledger, once per job, then read back.
+    """The trade ledger, stored once per job and read back.
 
-    Jobs that use the ledger several times read the stored table instead of
+    Jobs that use the ledger several times read the stored copy instead of
     re-deriving it from the landing files in every branch of their plan.
     """
     if "ledger" not in lz.memo:
-        lz.memo["ledger"] = publish(ledger_of(lz), "curated", "slv_trade_ledger", "Signed trades of every statement feed")
+        lz.memo["ledger"] = materialize(ledger_of(lz), "trade_ledger")
     return lz.memo["ledger"]
 
 
 def curated_quotes(lz: Landing) -> DataFrame:
-    """Daily prices written as slv_quotes_daily, once per job, then read back."""
+    """Daily prices, stored once per job and read back."""
     if "quotes" not in lz.memo:
-        lz.memo["quotes"] = publish(daily_quotes(lz), "curated", "slv_quotes_daily", "Daily price per ISIN")
+        lz.memo["quotes"] = materialize(daily_quotes(lz), "quotes_daily")
     return lz.memo["quotes"]
 
 
@@ -124,7 +124,7 @@ def standardize_quotations(spark: SparkSession, root: str) -> DataFrame:
 
 def dedupe_quotations(spark: SparkSession, root: str) -> DataFrame:
     """One price per ISIN and date, restatements replacing earlier prices; table slv_quotes_daily."""
-    return curated_quotes(_lz(spark, root))
+    return publish(daily_quotes(_lz(spark, root)), "curated", "slv_quotes_daily", "Daily price per ISIN")
 
 
 def upsert_curated_quotes(spark: SparkSession, root: str, deliveries_per_merge: int | None = None, max_merges: int | None = None) -> DataFrame:
@@ -217,7 +217,7 @@ def upsert_dim_customer(spark: SparkSession, root: str, deliveries_per_merge: in
 
 
 def trade_ledger(spark: SparkSession, root: str) -> DataFrame:
-    return curated_ledger(_lz(spark, root))
+    return publish(ledger_of(_lz(spark, root)), "curated", "slv_trade_ledger", "Signed trades of every statement feed")
 
 
 def resolve_truncated_names(spark: SparkSession, root: str) -> DataFrame:

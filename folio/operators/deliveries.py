@@ -31,10 +31,16 @@ def replays(manifest: DataFrame, rows_by_feed: dict[str, tuple[DataFrame, list[s
     w = Window.partitionBy("feed_nm", "landing_file").orderBy(*ARRIVAL_ORDER)
     m = manifest.withColumn("_rn", F.row_number().over(w)).withColumn("first_delivery_id", F.first("delivery_id").over(w))
     rep = m.where("_rn > 1").select("delivery_id", "feed_nm", "landing_file", "first_delivery_id")
+    # Only rows of replays and of the deliveries they repeat are compared: a semi-join on that
+    # (small, per-file) id set runs before any row is hashed or shuffled.
+    involved = rep.select("delivery_id").unionByName(rep.select(F.col("first_delivery_id").alias("delivery_id"))).distinct()
     counts = reduce(
         DataFrame.unionByName,
         [
-            df.select("delivery_id", content_key(cols).alias("_k")).groupBy("delivery_id", "_k").agg(F.count(F.lit(1)).alias("_c"))
+            df.join(involved, "delivery_id", "left_semi")
+            .select("delivery_id", content_key(cols).alias("_k"))
+            .groupBy("delivery_id", "_k")
+            .agg(F.count(F.lit(1)).alias("_c"))
             for df, cols in rows_by_feed.values()
         ],
     )

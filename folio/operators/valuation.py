@@ -46,13 +46,6 @@ def carry_forward_prices(quotes: DataFrame, first: dt.date, last: dt.date, date_
     return seq.where("_is_cal = 1").select("isin", F.col("_d").alias(date_col), "price", "quote_date")
 
 
-def month_end_calendar(ledger_or_any: DataFrame, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> DataFrame:
-    spark = ledger_or_any.sparkSession
-    return spark.range(1).select(
-        F.explode(F.sequence(F.last_day(F.lit(first)), F.last_day(F.lit(last)), F.expr("interval 1 month"))).alias("m")
-    ).select(F.last_day("m").alias("valuation_date"))
-
-
 def month_end_positions(ledger: DataFrame, first: dt.date = FIRST_DAY, last: dt.date = LAST_DAY) -> DataFrame:
     """Units and net invested per position at every month end from its first trade.
 
@@ -125,9 +118,11 @@ def daily_aum(ledger: DataFrame, quotes: DataFrame, first: dt.date = FIRST_DAY,
     pos_first = t.groupBy(*POSITION).agg(F.min("trade_date").alias("first_trade"))
     new_pos = pos_first.groupBy("isin", F.col("first_trade").alias("_d")).agg(F.count(F.lit(1)).alias("_new_pos"))
     units = t.groupBy("isin", F.col("trade_date").alias("_d")).agg(F.sum("units").alias("_du"))
-    deltas = units.join(new_pos, ["isin", "_d"], "full")
     q = quotes.select("isin", F.col("quote_date").alias("_d"), F.col("price_gbp").alias("_p"))
-    events = deltas.join(q, ["isin", "_d"], "full").withColumn("_is_cal", F.lit(0))
+    # Unit changes, new positions and quotes are stacked (no joins); calendar rows sort after them.
+    events = units.unionByName(new_pos, allowMissingColumns=True).unionByName(q, allowMissingColumns=True).withColumn(
+        "_is_cal", F.lit(0)
+    )
     days = business_days(spark, first, last)
     isins = events.select("isin").distinct()
     grid = isins.select(

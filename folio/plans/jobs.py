@@ -31,7 +31,7 @@ from folio.operators import performance as perf
 from folio.operators import quotes as qts
 from folio.operators import share_plan as spl
 from folio.operators import valuation as val
-from folio.plans.catalog import ensure_layers, materialize, publish, register, table_location
+from folio.plans.catalog import materialize, publish, register, table_location
 from folio.plans.incremental import append_history, upsert_deliveries
 from folio.plans.state import scope_key
 from folio.sources.feeds import (
@@ -582,10 +582,6 @@ def append_trade_history(spark: SparkSession, root: str) -> DataFrame:
     return h.select("feed", "customer_id", "Date", "InvestmentName", "TransactionDetails", "Quantity", "Price", "Cost", "load_id", "landed_ts")
 
 
-def layers(spark: SparkSession) -> None:
-    ensure_layers(spark)
-
-
 def ingest_parquet_landing(spark: SparkSession, root: str, feeds: tuple = (DIM_CUSTOMER,)) -> DataFrame:
     """Load feeds delivered as Parquet landing files, binding columns by name, into their raw tables."""
     from folio.operators.ingest import load_parquet_feed

@@ -14,7 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from folio.functions.text import col_of
 from folio.sources.feeds import MANIFEST, Feed
 
 MANIFEST_COLUMNS = ("delivery_id", "feed_nm", "landing_file", "customer_id", "landed_ts", "header_line", "declared_rows")
@@ -81,7 +80,3 @@ class Landing:
             rows = rows.where(~F.coalesce(F.col("is_replay"), F.lit(False)))
         return rows
 
-
-def source_cells(df: DataFrame, feed: Feed) -> list:
-    """The feed's declared columns as stored, in declared order."""
-    return [col_of(c) for c in feed.columns]

@@ -18,6 +18,9 @@ from folio.sources.feeds import MANIFEST, Feed
 
 MANIFEST_COLUMNS = ("delivery_id", "feed_nm", "landing_file", "customer_id", "landed_ts", "header_line", "declared_rows")
 
+# Smallest landing table (estimated bytes) worth spreading over all task slots when it arrives in one split.
+SPREAD_MIN_BYTES = 256 * 1024
+
 # Delivery order used everywhere: arrival time, then delivery id.
 ARRIVAL_ORDER = ("landed_ts", "delivery_id")
 
@@ -40,8 +43,10 @@ class Landing:
         # A landing table held in fewer splits than the cluster has task slots (one small file)
         # would run all row-level cleaning in a few tasks; spread it once. Large inputs already
         # arrive in many splits and are left as they are.
+        # Reference tables of a few kilobytes are left alone (a shuffle would cost more than it saves).
         slots = self.spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < max(2, slots // 2):
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+        if size >= SPREAD_MIN_BYTES and df.rdd.getNumPartitions() < max(2, slots // 2):
             df = df.repartition(slots)
         return df
 

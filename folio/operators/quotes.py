@@ -9,6 +9,7 @@ from folio.functions.dates import parse_iso_date
 from folio.functions.isin import isin_check_holds, isin_valid_format
 from folio.functions.numbers import LITERAL_RE, clean_number, lenient_double
 from folio.functions.text import blank_to_null, clean_code, trim_ws
+from folio.operators.expectations import Rule, apply_rules
 from folio.sources.feeds import ASSET_QUOTATIONS
 
 QUOTE_COLUMNS = tuple(ASSET_QUOTATIONS.columns)  # quote_date_dt, isin, asset_price_GBP_amt
@@ -46,13 +47,14 @@ def bind_by_header(rows: DataFrame, names: tuple[str, ...], fallback_positional:
     return rows.withColumns(bound).withColumn("header_ok", ok)
 
 
-def standardize_quotes(rows: DataFrame) -> DataFrame:
+def standardize_quotes(rows: DataFrame, already_bound: bool = False) -> DataFrame:
     """Typed quote rows: trimmed upper ISIN, ISO date, cleaned price.
 
-    ``rows`` are quote cells with the manifest attributes attached. Every
-    row with a usable ISIN, date and price is kept, replays included.
+    ``rows`` are quote cells with the manifest attributes attached (cells
+    still in delivered order unless ``already_bound``). Every row with a
+    usable ISIN, date and price is kept, replays included.
     """
-    bound = bind_by_header(rows, QUOTE_COLUMNS)
+    bound = rows if already_bound else bind_by_header(rows, QUOTE_COLUMNS)
     return (
         bound.select(
             clean_code(F.col("isin")).alias("isin"),
@@ -162,16 +164,11 @@ def quote_rule_checks(bound: DataFrame) -> dict[str, Column]:
 
 
 def apply_quote_expectations(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Return (passing rows, rejected rows with ``broken_rules`` in rule order)."""
+    """Return (passing rows, rejected rows with ``broken_rules`` in rule order); every rule drops."""
     bound = bound_quote_cells(rows)
     checks = quote_rule_checks(bound)
-    broken = F.filter(
-        F.array(*[F.when(~checks[r], F.lit(r)) for r in QUOTE_RULES]), lambda x: x.isNotNull()
-    )
-    tagged = bound.withColumn("broken_rules", broken)
-    rejected = tagged.where(F.size("broken_rules") > 0).select("delivery_id", *QUOTE_COLUMNS, "broken_rules")
-    kept = tagged.where(F.size("broken_rules") == 0).drop("broken_rules")
-    return kept, rejected
+    kept, rejected = apply_rules(bound, [Rule(r, checks[r], "drop") for r in QUOTE_RULES])
+    return kept, rejected.select("delivery_id", *QUOTE_COLUMNS, "broken_rules")
 
 
 def isin_checks(quote_rows: DataFrame, assets: DataFrame) -> DataFrame:

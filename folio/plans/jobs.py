@@ -146,7 +146,10 @@ def upsert_curated_quotes(spark: SparkSession, root: str, deliveries_per_merge:
 
 def expectations_quotations(spark: SparkSession, root: str) -> DataFrame:
     """Quote rows breaking a named rule, with the rules broken; rejects table slv_asset_quotations_rejects."""
-    _, rejected = qts.apply_quote_expectations(_lz(spark, root).rows(ASSET_QUOTATIONS))
+    kept, rejected = qts.apply_quote_expectations(_lz(spark, root).rows(ASSET_QUOTATIONS))
+    # Rows that pass every rule continue to curation as typed quotes.
+    passing = qts.standardize_quotes(kept, already_bound=True).select("isin", "quote_date", "price_gbp", "delivery_id", "landed_ts")
+    publish(passing, "curated", "slv_asset_quotations_checked", "Typed quote rows that pass every data rule")
     return publish(rejected, "curated", "slv_asset_quotations_rejects", "Quote rows rejected by data rules")
 
 

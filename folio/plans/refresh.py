@@ -22,7 +22,7 @@ from folio.operators import ledger as led
 from folio.operators import quotes as qts
 from folio.operators import valuation as val
 from folio.operators.ingest import load_parquet_feed
-from folio.plans.catalog import ensure_layers, publish, qualified, table_location
+from folio.plans.catalog import LAYERS, ensure_layers, publish, qualified, register, table_location
 from folio.plans.state import CommitLog, scope_key
 from folio.sources.feeds import (
     ASSET_QUOTATIONS,
@@ -109,6 +109,10 @@ def refresh_all_layers(spark: SparkSession, root: str, scale: str | None = None,
         log.append(spark.createDataFrame([(i, layer, name, rows)], RUN_LOG_SCHEMA))
         ran += 1
     entries = log.entries()
+    # A run resumed in a new session re-registers the tables its earlier steps wrote.
+    for r in entries.select("layer", "table_name").distinct().collect():
+        if not spark.catalog.tableExists(f"{LAYERS[r.layer][0]}.{r.table_name}"):
+            register(spark, r.layer, r.table_name, table_location(spark, r.layer, r.table_name))
     return entries.groupBy("table_name").agg(F.max_by("layer", "step").alias("layer"), F.max_by("rows", "step").alias("rows")).select(
         "layer", "table_name", "rows"
     )

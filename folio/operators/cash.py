@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.dates import parse_uk_date, uk_tax_year
+from folio.functions.joins import cluster_by
 from folio.functions.numbers import clean_number
 from folio.functions.text import trim_ws
 from folio.sources.feeds import Feed
@@ -56,7 +57,7 @@ def union_ledgers(parts: list[DataFrame]) -> DataFrame:
 
 def daily_reconciliation(ledger: DataFrame) -> DataFrame:
     """Per account and day: day amount, running balance, stated balances and whether one matches."""
-    daily = ledger.groupBy("kind", "customer_id", "day").agg(
+    daily = cluster_by(ledger, ["kind", "customer_id"]).groupBy("kind", "customer_id", "day").agg(
         F.count(F.lit(1)).alias("movements"),
         F.sum("amount").alias("day_amount"),
         F.array_sort(F.collect_set("stated_balance")).alias("stated_balances"),

@@ -16,8 +16,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
 from folio.functions.dates import FIRST_DAY, LAST_DAY, business_days, is_weekday
+from folio.functions.joins import cluster_by
 from folio.operators.holdings import POSITION
 
 
@@ -54,7 +54,7 @@ def month_end_positions(ledger: DataFrame, first: dt.date = FIRST_DAY, last: dt.
     trading month is then exploded into the month ends up to the next trading
     month, so the month grid is generated without a join.
     """
-    t = ledger.where(F.col("isin").isNotNull())
+    t = cluster_by(ledger.where(F.col("isin").isNotNull()), list(POSITION))
     monthly = t.groupBy(*POSITION, F.last_day("trade_date").alias("_m")).agg(
         F.sum("units").alias("d_units"), F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).alias("d_amount")
     )

@@ -53,3 +53,30 @@ def test_verbatim_column_names_survive_write_and_read(spark, tmp_dir):
     assert r.table.columns[:3] == ["Trade Date", "Strike price / Cost basis", "Switch No."]
     row = r.table.select("`Switch No.`", "`Strike price / Cost basis`").collect()
     assert [(x[0], x[1]) for x in row] == [(7, 1.5)]
+
+
+def test_standardize_types_spec(spark):
+    import datetime as dt
+    from decimal import Decimal
+
+    from folio.operators.standardize import snake_case, standardize_types
+
+    # Made-up statement rows in mixed formats.
+    df = spark.createDataFrame(
+        [(" 05/03/2018 ", "(1,234.50)", " gb ", "Fund  A ", "7"), ("2018-03-06", "£12", "", "", "x"), ("n/a", None, None, None, None)],
+        "`Trade Date` string, `Value` string, `Country Code` string, `Fund name` string, `Switch No.` string",
+    )
+    spec = {
+        "Trade Date": ("date", "d/M/yyyy", "yyyy-MM-dd"),
+        "Value": ("decimal", 18, 2),
+        "Country Code": ("code",),
+        "Fund name": ("text",),
+        "Switch No.": ("int",),
+    }
+    out = standardize_types(df, spec)
+    assert out.columns == ["trade_date", "value", "country_code", "fund_name", "switch_no"]
+    rows = [tuple(r) for r in out.collect()]
+    assert rows[0] == (dt.date(2018, 3, 5), Decimal("-1234.50"), "GB", "Fund  A", 7)
+    assert rows[1] == (dt.date(2018, 3, 6), Decimal("12.00"), None, None, None)
+    assert rows[2] == (None, None, None, None, None)
+    assert snake_case("InvestmentName") == "investment_name" and snake_case("Strike price / Cost basis") == "strike_price_cost_basis"

@@ -44,8 +44,9 @@ def value_check(rows: DataFrame, tolerance: float = 0.01) -> DataFrame:
         out_diff.alias("outstanding_diff"),
         avail_diff.alias("available_diff"),
     )
-    fails = (F.abs("outstanding_diff") > tolerance) | (F.abs("available_diff") > tolerance)
-    return t.where(F.coalesce(fails, F.lit(False)) | (F.abs("outstanding_diff") > tolerance) | (F.abs("available_diff") > tolerance))
+    # A check that is not evaluable (NULL difference) does not fail; either evaluable failure reports the row.
+    fails = F.coalesce(F.abs("outstanding_diff") > tolerance, F.lit(False)) | F.coalesce(F.abs("available_diff") > tolerance, F.lit(False))
+    return t.where(fails)
 
 
 def expiring(rows: DataFrame, as_of: dt.date = LAST_DAY, horizon_days: int = 365) -> DataFrame:

@@ -46,6 +46,12 @@ def lenient_double(c: Column) -> Column:
     )
 
 
+def literal_double(c: Column) -> Column:
+    """A decimal or exponent literal (trimmed) as a double; anything else, NaN and Inf included, is NULL."""
+    t = _ascii_trim(c)
+    return F.when(t.rlike(LITERAL_RE), t.try_cast("double")).otherwise(F.lit(None).cast("double"))
+
+
 def strict_int(c: Column, trim: bool = False) -> Column:
     """Integer typing: optional sign and digits within 32-bit range, else NULL."""
     t = trim_ws(c) if trim else c

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.dates import parse_iso_date
 from folio.functions.isin import isin_check_holds, isin_valid_format
-from folio.functions.numbers import LITERAL_RE, clean_number, lenient_double
+from folio.functions.numbers import LITERAL_RE, clean_number, literal_double
 from folio.functions.text import blank_to_null, clean_code, trim_ws
 from folio.operators.expectations import Rule, apply_rules
 from folio.sources.feeds import ASSET_QUOTATIONS
@@ -123,7 +123,7 @@ def quotes_by_header(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
         .select(
             "quote_date_dt",
             blank_to_null(F.col("isin")).alias("isin"),
-            lenient_double(F.col("asset_price_GBP_amt")).alias("asset_price_GBP_amt"),
+            literal_double(F.col("asset_price_GBP_amt")).alias("asset_price_GBP_amt"),
             F.col("landing_file").alias("audit_source_nm_txt"),
             F.lit(ASSET_QUOTATIONS.system).alias("audit_source_system_nm"),
         )

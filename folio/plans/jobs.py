@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from folio.functions.joins import join_null_safe
 
 from folio.functions.dates import LAST_DAY
-from folio.functions.numbers import lenient_double
+from folio.functions.numbers import lenient_double, literal_double
 from folio.functions.text import blank_to_null, norm_name
 from folio.operators import cash as cash_ops
 from folio.operators import deliveries as dlv
@@ -551,7 +551,7 @@ def append_quote_history(spark: SparkSession, root: str) -> DataFrame:
         "delivery_id",
         "quote_date_dt",
         blank_to_null(F.col("isin")).alias("isin"),
-        lenient_double(F.col("asset_price_GBP_amt")).alias("asset_price_GBP_amt"),
+        literal_double(F.col("asset_price_GBP_amt")).alias("asset_price_GBP_amt"),
         F.col("landing_file").alias("load_id"),
         "landed_ts",
     )
@@ -574,7 +574,7 @@ def append_trade_history(spark: SparkSession, root: str) -> DataFrame:
                 "Date",
                 blank_to_null(F.col("InvestmentName")).alias("InvestmentName"),
                 blank_to_null(F.col("TransactionDetails")).alias("TransactionDetails"),
-                *[lenient_double(F.col(c)).alias(c) for c in ("Quantity", "Price", "Cost")],
+                *[literal_double(F.col(c)).alias(c) for c in ("Quantity", "Price", "Cost")],
                 F.col("landing_file").alias("load_id"),
                 "landed_ts",
             )

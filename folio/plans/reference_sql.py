@@ -34,12 +34,9 @@ def clean_number(x: str) -> str:
     return f"(CASE WHEN regexp_matches({t2}, '^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$') THEN CAST({t2} AS DOUBLE) END)"
 
 
-def lenient_double(x: str) -> str:
+def literal_double(x: str) -> str:
     t = f"regexp_replace({x}, '^\\s+|\\s+$', '', 'g')"
-    return (
-        f"(CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST({t} AS DOUBLE) "
-        f"WHEN regexp_matches({t}, '^[+-]?(NaN|Inf|Infinity)$') THEN CAST(replace({t}, 'Inf', 'inf') AS DOUBLE) END)"
-    )
+    return f"(CASE WHEN regexp_matches({t}, '^[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?$') THEN CAST({t} AS DOUBLE) END)"
 
 
 def uk_date(x: str) -> str:
@@ -110,7 +107,7 @@ QUARANTINE_QUOTE_DRIFT = f"""
 
 INGEST_QUOTATIONS_BY_HEADER = f"""
   SELECT nullif(quote_date_dt, '') AS quote_date_dt, nullif(isin, '') AS isin,
-    {lenient_double('asset_price_GBP_amt')} AS asset_price_GBP_amt,
+    {literal_double('asset_price_GBP_amt')} AS asset_price_GBP_amt,
     landing_file AS audit_source_nm_txt, 'LOCAL' AS audit_source_system_nm
   FROM ({BOUND_QUOTES}) b
   WHERE list_sort(list_transform(string_split(trim(header_line), ','), lambda x: trim(x))) = ['asset_price_GBP_amt', 'isin', 'quote_date_dt']
@@ -803,7 +800,7 @@ TRADE_LEDGER_ENRICHMENT = f"""
 """
 
 APPEND_QUOTE_HISTORY = f"""
-  SELECT q.quote_date_dt, nullif(q.isin, '') AS isin, {lenient_double('q.asset_price_GBP_amt')} AS asset_price_GBP_amt,
+  SELECT q.quote_date_dt, nullif(q.isin, '') AS isin, {literal_double('q.asset_price_GBP_amt')} AS asset_price_GBP_amt,
     m.landing_file AS load_id, m.landed_ts
   FROM asset_quotations q JOIN ({DELIVERIES}) m USING (delivery_id)
   WHERE NOT m.is_replay AND q.quote_date_dt IS NOT NULL AND q.quote_date_dt <> ''
@@ -813,8 +810,8 @@ APPEND_QUOTE_HISTORY = f"""
 def _trade_history(feed: str) -> str:
     return f"""
     SELECT '{feed}' AS feed, CAST(m.customer_id AS BIGINT) AS customer_id, t."Date", nullif(t.InvestmentName, '') AS InvestmentName,
-      nullif(t.TransactionDetails, '') AS TransactionDetails, {lenient_double('t.Quantity')} AS Quantity,
-      {lenient_double('t.Price')} AS Price, {lenient_double('t.Cost')} AS Cost, m.landing_file AS load_id, m.landed_ts
+      nullif(t.TransactionDetails, '') AS TransactionDetails, {literal_double('t.Quantity')} AS Quantity,
+      {literal_double('t.Price')} AS Price, {literal_double('t.Cost')} AS Cost, m.landing_file AS load_id, m.landed_ts
     FROM {feed} t JOIN ({DELIVERIES}) m USING (delivery_id)
     WHERE NOT m.is_replay AND t."Date" IS NOT NULL AND t."Date" <> ''
     """

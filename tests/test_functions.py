@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.dates import parse_iso_date, parse_uk_date, uk_tax_year, weekdays_between
 from folio.functions.isin import isin_check_holds, isin_valid_format
-from folio.functions.numbers import clean_number, lenient_double, strict_int, strict_long
+from folio.functions.numbers import clean_number, lenient_double, literal_double, strict_int, strict_long
 from folio.functions.text import clean_code, clean_text, norm_name, trim_ws
 
 
@@ -33,6 +33,11 @@ def test_lenient_double_matches_csv_typing(spark):
     assert got[8:] == [None] * 6
 
 
+def test_literal_double_rejects_special_values(spark):
+    vals = [" 1e3 ", "-2.5", "NaN", "Inf", "1,2", "", None]
+    assert one_col(spark, vals, literal_double) == [1000.0, -2.5, None, None, None, None, None]
+
+
 def test_strict_integers(spark):
     vals = ["007", "7.0", "x", "2147483648", " 12", "-5", "+3", "", None]
     assert one_col(spark, vals, strict_int) == [7, None, None, None, None, -5, 3, None, None]

@@ -54,7 +54,7 @@ def test_dates(spark):
 
 
 def test_text_cleaning(spark):
-    nbsp = " "
+    nbsp = "\u00a0"
     assert one_col(spark, [f"  Quillon  Global{nbsp}", "\tA\nB ", ""], norm_name) == ["quillon global", "a b", ""]
     assert one_col(spark, [" a  b ", "   ", None], clean_text) == ["a b", None, None]
     assert one_col(spark, [" qz0000000009 ", "", None], clean_code) == ["QZ0000000009", None, None]

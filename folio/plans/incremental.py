@@ -88,7 +88,14 @@ def append_history(
     loads = new_rows.select("load_id").distinct()
     if loads.limit(1).count() > 0:
         batch_id = new_id()
-        new_rows.drop("delivery_id").write.partitionBy("load_id").parquet(f"{history_root}/data/batch_id={batch_id}")
+        # Rebalance by load_id: each load's rows go to few files, and adaptive execution still splits
+        # a load that is much larger than the rest instead of sending it all to one task.
+        (
+            new_rows.drop("delivery_id")
+            .hint("rebalance", "load_id")
+            .write.partitionBy("load_id")
+            .parquet(f"{history_root}/data/batch_id={batch_id}")
+        )
         log.append(loads.select(F.lit(batch_id).alias("batch_id"), "load_id"))
     return read_history(spark, history_root)
 

@@ -118,3 +118,36 @@ def latest_balance(ledger: DataFrame) -> DataFrame:
         .where("_rn = 1")
         .select("kind", "customer_id", F.col("day").alias("last_day"), F.col("computed_balance").alias("balance"), "matched")
     )
+
+
+def cash_trade_breaks(cash: DataFrame, ledger: DataFrame, tolerance: float = 0.01) -> DataFrame:
+    """Per account and day: cash paid for purchases / received from sales against the traded amounts.
+
+    ``cash`` is the curated cash ledger, ``ledger`` the trade ledger (same
+    accounts: ISA and pension). Both sides are stacked and summed per account
+    and day in one grouped aggregate, so no join is needed and only days with
+    purchase or sale activity on either side appear.
+    """
+    c = cash.where(F.col("category").isin("purchases", "sales")).select(
+        "kind", "customer_id", "day",
+        F.when(F.col("category") == "purchases", -F.col("amount")).alias("cash_purchases"),
+        F.when(F.col("category") == "sales", F.col("amount")).alias("cash_sales"),
+        F.lit(None).cast("double").alias("traded_purchases"),
+        F.lit(None).cast("double").alias("traded_sales"),
+    )
+    t = ledger.where(F.col("kind").isin("isa", "pension") & F.col("amount").isNotNull()).select(
+        "kind", "customer_id", F.col("trade_date").alias("day"),
+        F.lit(None).cast("double").alias("cash_purchases"),
+        F.lit(None).cast("double").alias("cash_sales"),
+        F.when(F.col("units") > 0, F.col("amount")).alias("traded_purchases"),
+        F.when(F.col("units") < 0, -F.col("amount")).alias("traded_sales"),
+    )
+    sums = c.unionByName(t).groupBy("kind", "customer_id", "day").agg(
+        *[F.coalesce(F.sum(x), F.lit(0.0)).alias(x) for x in ("cash_purchases", "traded_purchases", "cash_sales", "traded_sales")]
+    )
+    pd_, sd = F.col("cash_purchases") - F.col("traded_purchases"), F.col("cash_sales") - F.col("traded_sales")
+    return sums.select(
+        "kind", "customer_id", "day", "cash_purchases", "traded_purchases", pd_.alias("purchase_diff"),
+        "cash_sales", "traded_sales", sd.alias("sales_diff"),
+        ((F.abs(pd_) <= tolerance) & (F.abs(sd) <= tolerance)).alias("matched"),
+    )

@@ -287,6 +287,12 @@ def cash_flow_monthly(spark: SparkSession, root: str) -> DataFrame:
     return cash_ops.flows_monthly(cash_of(_lz(spark, root)))
 
 
+def cash_trade_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """ISA and pension accounts: cash paid or received per day against that day's traded amounts."""
+    lz = _lz(spark, root)
+    return cash_ops.cash_trade_breaks(cash_of(lz), ledger_of(lz))
+
+
 def isa_subscriptions_by_tax_year(spark: SparkSession, root: str) -> DataFrame:
     return cash_ops.isa_subscriptions(cash_of(_lz(spark, root), (ISA_CASH,)))
 

@@ -380,6 +380,26 @@ ISA_SUBSCRIPTIONS_BY_TAX_YEAR = f"""
   GROUP BY ALL
 """
 
+CASH_TRADE_RECONCILIATION = f"""
+  WITH e AS (
+    SELECT kind, customer_id, day,
+      CASE WHEN category = 'purchases' THEN -amount END AS cp, CASE WHEN category = 'sales' THEN amount END AS cs,
+      NULL::DOUBLE AS tp, NULL::DOUBLE AS ts
+    FROM ({CASH_LEDGER}) c WHERE category IN ('purchases', 'sales')
+    UNION ALL
+    SELECT kind, customer_id, trade_date, NULL, NULL, CASE WHEN units > 0 THEN amount END, CASE WHEN units < 0 THEN -amount END
+    FROM ({LEDGER}) l WHERE kind IN ('isa', 'pension') AND amount IS NOT NULL
+  ), s AS (
+    SELECT kind, customer_id, day, coalesce(sum(cp), 0) AS cash_purchases, coalesce(sum(tp), 0) AS traded_purchases,
+      coalesce(sum(cs), 0) AS cash_sales, coalesce(sum(ts), 0) AS traded_sales
+    FROM e GROUP BY ALL
+  )
+  SELECT kind, customer_id, day, cash_purchases, traded_purchases, cash_purchases - traded_purchases AS purchase_diff,
+    cash_sales, traded_sales, cash_sales - traded_sales AS sales_diff,
+    abs(cash_purchases - traded_purchases) <= 0.01 AND abs(cash_sales - traded_sales) <= 0.01 AS matched
+  FROM s
+"""
+
 # ---------------------------------------------------------------- market
 
 PRICE_RESAMPLE_MONTHLY = f"""
@@ -846,6 +866,7 @@ BY_JOB: dict[str, str] = {
     "cash_balance_daily": CASH_BALANCE_DAILY,
     "cash_flow_monthly": CASH_FLOW_MONTHLY,
     "isa_subscriptions_by_tax_year": ISA_SUBSCRIPTIONS_BY_TAX_YEAR,
+    "cash_trade_reconciliation": CASH_TRADE_RECONCILIATION,
     "price_resample_monthly": PRICE_RESAMPLE_MONTHLY,
     "price_resample_weekly": PRICE_RESAMPLE_WEEKLY,
     "asset_daily_returns": ASSET_DAILY_RETURNS,

@@ -95,3 +95,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = f"{base}/_work/{uuid.uuid4().hex}/{name}"
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def release(spark: SparkSession, stored: DataFrame) -> None:
+    """Remove a copy written by :func:`materialize` in this run, once nothing reads it any more."""
+    jvm = spark.sparkContext._jvm
+    for f in stored.inputFiles()[:1]:
+        folder = jvm.org.apache.hadoop.fs.Path(f).getParent()
+        if "/_work/" not in folder.toString():
+            raise ValueError("only copies made by materialize can be released")
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder.getParent(), True)

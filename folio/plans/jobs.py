@@ -31,7 +31,7 @@ from folio.operators import performance as perf
 from folio.operators import quotes as qts
 from folio.operators import share_plan as spl
 from folio.operators import valuation as val
-from folio.plans.catalog import materialize, publish, register, table_location
+from folio.plans.catalog import materialize, publish, register, release, table_location
 from folio.plans.incremental import append_history, upsert_deliveries
 from folio.plans.state import scope_key
 from folio.sources.feeds import (
@@ -403,7 +403,12 @@ def asset_return_correlation(spark: SparkSession, root: str, min_common: int = 6
 
 
 def valuation_month_end(spark: SparkSession, root: str) -> DataFrame:
-    return publish(valuation_of(_lz(spark, root)), "refined", "gld_valuation_month_end", "Month-end value of every holding")
+    lz = _lz(spark, root)
+    out = publish(valuation_of(lz), "refined", "gld_valuation_month_end", "Month-end value of every holding")
+    # The published table no longer depends on this job's stored copies of the ledger and prices.
+    for key in ("ledger", "quotes"):
+        release(spark, lz.memo.pop(key))
+    return out
 
 
 def account_value_monthly(spark: SparkSession, root: str) -> DataFrame:

@@ -8,29 +8,29 @@ from pyspark.sql import functions as F
 from folio.llm.frames import stored
 
 
+def _followed(moves: DataFrame) -> DataFrame:
+    """Each move continued by the one that starts where it ends."""
+    onward = moves.select(F.col("old").alias("at"), F.col("new").alias("beyond"))
+    return moves.join(onward, F.col("new") == F.col("at"), "left").select("old", F.coalesce("beyond", "new").alias("new"))
+
+
 def connected_components(links: DataFrame) -> DataFrame:
     """The smallest node of each node's component: ``node, class_id``.
 
-    ``links`` has the columns ``a`` and ``b``. In each round every node takes
-    the least of its neighbours and itself as its new name, and links are
-    renamed, until none joins two names. Rounds take turns between the nodes'
-    own order, which settles stars at once, and a random one, which shortens
-    chains by a constant factor. Links are never collected.
+    ``links`` has the columns ``a`` and ``b``. In each round every name moves
+    to the least of its neighbours and itself, and on along seven more such
+    moves; then links are renamed. A star is settled in one round and a chain
+    gets eight times shorter. Rounds end when no link joins two names. Links
+    are never collected.
     """
     links = stored(links.where("a != b").distinct())
     names = links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("name", F.col("node"))
-    turn = 0
     while not links.isEmpty():
-        rank = (lambda c: F.xxhash64(c, F.lit(turn))) if turn % 2 else (lambda c: F.col(c))
         both = links.union(links.select("b", "a"))
-        least = F.min(F.struct(rank("b").alias("rank"), F.col("b").alias("name"))).alias("least")
-        taken = stored(
-            both.groupBy("a").agg(least).select(F.col("a").alias("old"), F.when(F.struct(rank("a").alias("rank"), F.col("a").alias("name")) < F.col("least"), F.col("a")).otherwise(F.col("least.name")).alias("new"))
-        )
-        names = stored(names.join(taken, names["name"] == taken["old"], "left").select("node", F.coalesce("new", "name").alias("name")))
-        first, second = (taken.select(F.col("old").alias(c), F.col("new").alias(f"new_{c}")) for c in "ab")
+        moves = stored(both.groupBy(F.col("a").alias("old")).agg(F.min("b").alias("b")).select("old", F.least("old", "b").alias("new")))
+        moves = stored(_followed(_followed(_followed(moves))))
+        names = stored(names.join(moves, F.col("name") == F.col("old"), "left").select("node", F.coalesce("new", "name").alias("name")))
+        first, second = (moves.select(F.col("old").alias(c), F.col("new").alias(f"new_{c}")) for c in "ab")
         renamed = links.join(first, "a").join(second, "b").where("new_a != new_b")
         links = stored(renamed.select(F.least("new_a", "new_b").alias("a"), F.greatest("new_a", "new_b").alias("b")).distinct())
-        turn += 1
-    smallest = names.groupBy("name").agg(F.min("node").alias("class_id"))
-    return names.join(smallest, "name").select("node", "class_id")
+    return names.select("node", F.col("name").alias("class_id"))

@@ -21,6 +21,8 @@ _U = np.uint64
 SHINGLE = 5
 #: Signature components: 24 bands of 5. Two texts of similarity 0.8 share no band with a chance of 7 in 100,000.
 BANDS, ROWS = 24, 5
+#: Up to so many texts in a band are compared as listed pairs; larger bands are split into blocks of about so many.
+SMALL_BAND, BLOCK, COMMON = 32, 1000, 32
 
 
 def word_bags(data: np.ndarray, at: np.ndarray, size: int = SHINGLE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -100,7 +102,8 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 np.add.at(sums, text, mixed(items + counts.astype(_U) * _U(0xE7037ED1A0B428DB + 2 * k)))
             lists = pa.ListArray.from_arrays(pa.array(np.arange(n + 1, dtype=np.int32) * BANDS), pa.array(bands.reshape(-1).view(np.int64)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0).slice(begin, n), pa.array(bag[0].view(np.int64)), pa.array(bag[1].view(np.int64)), lists], names=["doc_id", "bag_a", "bag_b", "bands"]
+                [batch.column(0).slice(begin, n), pa.array(bag[0].view(np.int64)), pa.array(bag[1].view(np.int64)), pa.array(np.bincount(text, counts, n).astype(np.int64)), lists],
+                names=["doc_id", "bag_a", "bag_b", "size", "bands"],
             )
 
 
@@ -130,63 +133,115 @@ def overlap(a: pd.Series, b: pd.Series) -> pd.Series:
 
 
 def _verified(pairs: DataFrame, bags: DataFrame, least: float) -> DataFrame:
-    """The pairs (a, b) whose texts overlap by at least ``least``."""
+    """The pairs (a, b) whose texts overlap by at least ``least``.
+
+    Bags whose sizes differ too much for that are not looked at.
+    """
     left, right = (bags.select(F.col("doc_id").alias(c), F.col("bag").alias(f"bag_{c}")) for c in "ab")
     return stored(pairs.join(left, "a").join(right, "b").where(overlap("bag_a", "bag_b") >= least).select("a", "b"))
 
 
+def _linked_in_group(least: float):
+    """For bags that share a band: links that join all texts of different classes which overlap enough.
+
+    Runs that few of the bags hold add to the overlap of each two holders;
+    those that more than ``COMMON`` hold are counted by matrix products. A walk over the texts keeps one link for
+    each that it reaches, so links never outnumber texts.
+    """
+
+    def link(group: pa.Table) -> pa.Table:
+        group = group.combine_chunks()
+        n, lists = group.num_rows, group.column("bag").combine_chunks()
+        doc, kind = (group.column(c).to_numpy() for c in ("doc_id", "class_id"))
+        sizes = lists.value_lengths().to_numpy().astype(np.float32)
+        owner = np.repeat(np.arange(n), sizes.astype(np.int64))
+        order = np.argsort(lists.flatten().to_numpy(), kind="stable")
+        owner, values = owner[order], lists.flatten().to_numpy()[order]
+        first = np.flatnonzero(np.concatenate([[True], values[1:] != values[:-1]])) if len(values) else np.zeros(0, np.int64)
+        often = np.diff(np.append(first, len(values)))
+        shared = np.zeros((n, n), np.float32)
+        for k in range(2, min(COMMON, n) + 1):
+            holders = owner[first[often == k][:, None] + np.arange(k)]
+            cells = (holders[:, :, None] * n + holders[:, None, :]).reshape(-1)
+            np.add.at(shared.reshape(-1), cells, np.float32(1))
+        common = np.flatnonzero(often > COMMON)
+        for at in range(0, len(common), 1024):
+            some = common[at : at + 1024]
+            has = np.zeros((n, len(some)), np.float32)
+            counts = often[some]
+            entries = np.repeat(first[some] - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
+            has[owner[entries], np.repeat(np.arange(len(some)), counts)] = 1
+            shared += has @ has.T
+        near = (shared >= least * (sizes[:, None] + sizes - shared)) & (kind[:, None] != kind)
+        seen, links = np.zeros(n, bool), []
+        for start in range(n):
+            reached = [] if seen[start] else [start]
+            seen[start] = True
+            while reached:
+                at = reached.pop()
+                new = np.flatnonzero(near[at] & ~seen)
+                seen[new] = True
+                links += [(doc[at], x) for x in doc[new]]
+                reached += new.tolist()
+        return pa.table({c: pa.array([x[i] for x in links], pa.int64()) for i, c in enumerate("ab")})
+
+    return link
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Classes of texts linked by an overlap of at least ``least``.
 
     The overlap is the weighted Jaccard similarity of the texts' runs of five
     words, counted with their repetitions. Texts with equal bags are one from
-    the start. Others that share a band of their signatures are compared in
-    rounds: first each with the first of its band, then, as long as bands hold
-    texts of several classes, with another of them, and once few pairs of
-    different classes are left, all of those. So a band of many similar texts
-    costs one comparison for each text, and no pair of texts in a band stays
-    in different classes unless it was compared.
+    the start. Others that share a band of their signatures are compared:
+    first each with the one of its band that shares bands with most texts,
+    which is the original where the others are copies of it, so that a group
+    of copies costs one comparison for each; then all that share a band but
+    no class yet. In bands of up to ``SMALL_BAND`` texts these are listed as
+    pairs. Larger ones are split into blocks, and each two blocks are
+    compared in one task that returns links only.
 
     Returns for each row ``doc_id, class_id`` (the smallest id of its class)
     and ``kept`` (whether the row's id is that id). Texts without words form
     one class; a text of one to four words is a single run. Rows that repeat
-    an id belong together. An empty table gives an empty result.
+    an id belong together, and so do rows without one. An empty table gives
+    an empty result.
     """
     rows = texts(docs, id_col, text_col)
-    signed = stored(rows.mapInArrow(_sign, "doc_id long, bag_a long, bag_b long, bands array<long>"))
+    signed = stored(rows.mapInArrow(_sign, "doc_id long, bag_a long, bag_b long, size long, bands array<long>"))
     same = signed.groupBy("bag_a", "bag_b").agg(F.min("doc_id").alias("first"))
     firsts = signed.join(same, ["bag_a", "bag_b"])
-    alike = firsts.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b")).distinct()
-    banded = firsts.where("doc_id = first").select("doc_id", F.explode("bands").alias("band")).distinct()
-    full = banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("band")
-    members = stored(banded.join(full, "band"))
+    alike = firsts.where("doc_id != first").select(F.col("first").alias("a"), F.col("doc_id").alias("b"))
+    banded = firsts.where("doc_id = first").select("doc_id", "size", F.explode("bands").alias("band")).distinct()
+    shared = banded.join(banded.groupBy("band").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "band")
+    members = stored(shared.join(shared.groupBy("doc_id").agg(F.sum("n").alias("company")), "doc_id"))
     wanted = members.select(F.col("doc_id").alias("wanted")).distinct().hint("shuffle_hash")
     bags = stored(rows.join(wanted, F.col("doc_id") == F.col("wanted"), "left_semi").dropDuplicates(["doc_id"]).mapInArrow(_list_bags, "doc_id long, bag array<int>"))
-    few = 4 * bags.count()
-    links = members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+    sizes_fit = F.least("size_a", "size_b") >= F.greatest("size_a", "size_b") * least
+
+    def side(places: DataFrame, c: str) -> DataFrame:
+        return places.select("band", F.col("doc_id").alias(c), F.col("size").alias(f"size_{c}"), F.col("class_id").alias(f"class_{c}"))
+
     places = members.withColumn("class_id", F.col("doc_id"))
-    turn = 0
-    while True:
-        sizes = places.groupBy("band", "class_id").agg(F.count(F.lit(1)).alias("n"))
-        mixed_bands = sizes.groupBy("band").agg(F.count(F.lit(1)).alias("classes"), F.sum("n").alias("all"), F.sum(F.col("n") * F.col("n")).alias("within")).where("classes > 1")
-        left = mixed_bands.agg(F.sum((F.col("all") * F.col("all") - F.col("within")) / 2)).first()[0] or 0
-        if not left:
-            break
-        places = stored(places.join(mixed_bands.select("band"), "band"))
-        one, other = (places.select("band", F.col("doc_id").alias(d), F.col("class_id").alias(c)) for d, c in (("a", "class_a"), ("b", "class_b")))
-        if left > few:
-            order = F.struct(F.xxhash64("a", F.lit(turn)) if turn else F.lit(0).cast("long"), "a", "class_a")
-            one = one.groupBy("band").agg(F.min(order).alias("pick")).select("band", "pick.a", "pick.class_a")
-            pairs = one.join(other, "band").where("class_a != class_b")
-        else:
-            pairs = one.join(other, (one["band"] == other["band"]) & (F.col("class_a") < F.col("class_b")))
-        pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-        links = stored(links.union(_verified(pairs, bags, least)))
-        if left <= few:
-            break
-        classes = connected_components(links).withColumnRenamed("node", "doc_id")
-        places = places.drop("class_id").join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
-        turn += 1
-    classes = connected_components(links.union(alike)).withColumnRenamed("node", "doc_id")
+    centre = F.min_by(F.struct("doc_id", "size", "class_id"), F.struct(-F.col("company"), "doc_id")).alias("centre")
+    centres = side(places.groupBy("band").agg(centre).select("band", "centre.*"), "a")
+    pairs = centres.join(side(places, "b"), "band").where(sizes_fit & (F.col("a") != F.col("b")))
+    links = _verified(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), bags, least)
+
+    classes = connected_components(links).withColumnRenamed("node", "doc_id")
+    places = members.join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
+    open_bands = places.groupBy("band").agg(F.min("class_id").alias("low"), F.max("class_id").alias("high")).where("low < high")
+    places = stored(places.join(open_bands.select("band"), "band"))
+    small = places.where(F.col("n") <= SMALL_BAND)
+    pairs = side(small, "a").join(side(small, "b"), "band").where(sizes_fit & (F.col("a") < F.col("b")) & (F.col("class_a") != F.col("class_b")))
+    links = links.union(_verified(pairs.select("a", "b").distinct(), bags, least))
+
+    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
+    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
+    large = places.where(F.col("n") > SMALL_BAND).select("band", "doc_id", "class_id", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
+    large = large.select("band", "doc_id", "class_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
+    found = large.join(bags, "doc_id").groupBy("band", "low", "high").applyInArrow(_linked_in_group(least), "a long, b long")
+
+    classes = connected_components(links.union(found).union(alike)).withColumnRenamed("node", "doc_id")
     found = signed.select("doc_id").join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))
     return with_null_ids(found.select("doc_id", "class_id", (F.col("doc_id") == F.col("class_id")).alias("kept")), "doc_id", "class_id")

@@ -63,7 +63,7 @@ def daily_reconciliation(ledger: DataFrame) -> DataFrame:
         F.array_sort(F.collect_set("stated_balance")).alias("stated_balances"),
     )
     w = Window.partitionBy("kind", "customer_id").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
-    daily = daily.withColumn("computed_balance", F.sum("day_amount").over(w))
+    daily = daily.withColumn("computed_balance", F.coalesce(F.sum("day_amount").over(w), F.lit(0.0)))
     near = F.filter("stated_balances", lambda b: F.abs(b - F.col("computed_balance")) < PENNY)
     return daily.withColumn(
         "matched", F.when(F.size("stated_balances") > 0, F.size(near) > 0)

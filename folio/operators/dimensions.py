@@ -63,9 +63,12 @@ def scd2_versions(snapshots: DataFrame, key: str, tracked: tuple[str, ...], carr
 
     ``snapshots`` holds one row per key and snapshot with ``snapshot_date``.
     A version starts where a tracked value changes (NULL equals NULL);
-    absence from a snapshot does not close it. Carried columns come from the
+    absence from a snapshot does not close it. Of several snapshots on one
+    day the last to arrive counts. Carried columns come from the
     version's first row.
     """
+    last_of_day = Window.partitionBy(key, "snapshot_date").orderBy(*[F.desc(c) for c in order])
+    snapshots = snapshots.withColumn("_nth", F.row_number().over(last_of_day)).where("_nth = 1").drop("_nth")
     w = Window.partitionBy(key).orderBy(*order)
     starts = snapshots.withColumn("_new", _changed(tracked, w)).where("_new")
     wv = Window.partitionBy(key).orderBy("snapshot_date", *order[1:])

@@ -43,14 +43,14 @@ def daily_returns(quotes: DataFrame) -> DataFrame:
     prev_d = F.lag("quote_date").over(_by_date())
     r = quotes.select("isin", "quote_date", F.col("price_gbp").alias("price"), prev_p.alias("prev_price"), prev_d.alias("prev_date"))
     r = r.where(F.col("prev_date").isNotNull())
-    ret = F.col("price") / F.col("prev_price") - 1
+    ret = F.try_divide("price", "prev_price") - 1
     return r.select(
         "isin",
         "quote_date",
         "price",
         "prev_price",
         ret.alias("ret"),
-        F.log(F.col("price") / F.col("prev_price")).alias("log_ret"),
+        F.log(F.try_divide("price", "prev_price")).alias("log_ret"),
         F.datediff("quote_date", "prev_date").alias("gap_days"),
     )
 
@@ -88,7 +88,7 @@ def drawdowns(quotes: DataFrame) -> DataFrame:
     run = _by_date().rowsBetween(Window.unboundedPreceding, 0)
     dd = quotes.select(
         "isin", "quote_date", F.col("price_gbp").alias("price"), F.max("price_gbp").over(run).alias("peak")
-    ).withColumn("dd", 1 - F.col("price") / F.col("peak"))
+    ).withColumn("dd", 1 - F.try_divide("price", "peak"))
     worst = dd.groupBy("isin").agg(F.max("dd").alias("max_drawdown"))
     trough = (
         dd.join(worst, "isin")
@@ -140,7 +140,7 @@ def top_movers(monthly: DataFrame, k: int = 5) -> DataFrame:
     wm = Window.partitionBy("isin").orderBy("month")
     r = monthly.select(
         "isin", "month", "close", F.lag("close").over(wm).alias("_pc"), F.lag("month").over(wm).alias("_pm")
-    ).where(F.col("_pm") == F.add_months("month", -1)).withColumn("ret", F.col("close") / F.col("_pc") - 1)
+    ).where(F.col("_pm") == F.add_months("month", -1)).withColumn("ret", F.try_divide("close", "_pc") - 1)
     r = r.where(F.col("ret").isNotNull())
     best = r.withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(F.col("ret").desc(), "isin"))).where(F.col("rank") <= k)
     worst = r.withColumn("rank", F.row_number().over(Window.partitionBy("month").orderBy(F.col("ret").asc(), "isin"))).where(F.col("rank") <= k)

@@ -35,8 +35,8 @@ def value_check(rows: DataFrame, tolerance: float = 0.01) -> DataFrame:
         "outstanding_quantity", "available_quantity", "market_price",
         "estimated_current_outstanding_value", "estimated_current_available_value",
     )}
-    out_diff = n["estimated_current_outstanding_value"] - n["outstanding_quantity"] * n["market_price"]
-    avail_diff = n["estimated_current_available_value"] - n["available_quantity"] * n["market_price"]
+    out_diff = n["outstanding_quantity"] * n["market_price"] - n["estimated_current_outstanding_value"]
+    avail_diff = n["available_quantity"] * n["market_price"] - n["estimated_current_available_value"]
     t = rows.select(
         "delivery_id",
         F.col("allocation_date").alias("allocation_date_txt"),

@@ -93,6 +93,11 @@ def valuation_of(lz: Landing) -> DataFrame:
     return val.valuation_month_end(curated_ledger(lz), curated_quotes(lz))
 
 
+def valuation_at(lz: Landing, day: dt.date) -> DataFrame:
+    """Every position at one date only."""
+    return val.valuation_month_end(ledger_of(lz), daily_quotes(lz), day, day)
+
+
 def account_values_of(lz: Landing) -> DataFrame:
     return val.account_value_monthly(valuation_of(lz))
 
@@ -171,7 +176,7 @@ def quarantine_quote_drift(spark: SparkSession, root: str) -> DataFrame:
         blank_to_null(F.col("isin")).alias("isin"),
         lenient_double(F.col("asset_price_GBP_amt")).alias("asset_price_GBP_amt"),
         F.col("landing_file").alias("audit_source_nm_txt"),
-    ).where(F.col("quote_date_dt").isNotNull())
+    )
     publish(typed, "raw", "brz_asset_quotations_checked", "Quote rows that passed header and price checks")
     return publish(quarantined, "raw", "brz_asset_quotations_quarantine", "Quote rows set aside with raw text and file")
 
@@ -316,7 +321,7 @@ def realized_gains_average_cost(spark: SparkSession, root: str) -> DataFrame:
 def unrealized_gains(spark: SparkSession, root: str, valuation_date: dt.date = LAST_DAY) -> DataFrame:
     lz = _lz(spark, root)
     ledger = curated_ledger(lz)
-    v = perf.at_date(valuation_of(lz), valuation_date).where(F.col("units") != 0)
+    v = valuation_at(lz, valuation_date).where(F.col("units") != 0)
     pools = hold.average_cost_pools(ledger).select(*hold.POSITION, "pool_cost")
     j = join_null_safe(v, pools, list(hold.POSITION), "left")
     return j.select(
@@ -385,7 +390,7 @@ def approx_top_funds(spark: SparkSession, root: str, k: int = 20, min_share: flo
         lz.cells(FUND_PLATFORM).select(F.col("fund_name").alias("n"))
     ]
     allnames = reduce(DataFrame.unionByName, names).select(norm_name(F.col("n")).alias("name"))
-    counts = allnames.groupBy("name").agg(F.count(F.lit(1)).alias("est_count"))
+    counts = allnames.where("name is not null").groupBy("name").agg(F.count(F.lit(1)).alias("est_count"))
     # Names under min_share of all rows are never reported; the total is one scalar aggregate.
     total = counts.agg(F.sum("est_count")).collect()[0][0] or 0
     top = counts.where(F.col("est_count") >= F.lit(min_share * total)).orderBy(F.col("est_count").desc(), "name").limit(k)
@@ -430,7 +435,7 @@ def time_weighted_return(spark: SparkSession, root: str) -> DataFrame:
 
 def money_weighted_return(spark: SparkSession, root: str) -> DataFrame:
     lz = _lz(spark, root)
-    return perf.money_weighted(curated_ledger(lz), account_values_of(lz))
+    return perf.money_weighted(ledger_of(lz), val.account_value_monthly(valuation_at(lz, LAST_DAY)))
 
 
 def risk_metrics(spark: SparkSession, root: str) -> DataFrame:
@@ -444,16 +449,16 @@ def performance_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def executive_summary(spark: SparkSession, root: str, valuation_date: dt.date = LAST_DAY, k: int = 5) -> DataFrame:
-    return perf.executive_summary(valuation_of(_lz(spark, root)), valuation_date, k)
+    return perf.executive_summary(valuation_at(_lz(spark, root), valuation_date), valuation_date, k)
 
 
 def concentration_risk(spark: SparkSession, root: str) -> DataFrame:
-    return perf.concentration(valuation_of(_lz(spark, root)))
+    return perf.concentration(valuation_at(_lz(spark, root), LAST_DAY))
 
 
 def allocation_rollup(spark: SparkSession, root: str, valuation_date: dt.date = LAST_DAY) -> DataFrame:
     lz = _lz(spark, root)
-    return perf.allocation_rollup(valuation_of(lz), assets_current_of(lz), valuation_date)
+    return perf.allocation_rollup(valuation_at(lz, valuation_date), assets_current_of(lz), valuation_date)
 
 
 def portfolio_rebalance_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -462,7 +467,7 @@ def portfolio_rebalance_drift(spark: SparkSession, root: str) -> DataFrame:
 
 def customer_portfolio_summary(spark: SparkSession, root: str, valuation_date: dt.date = LAST_DAY) -> DataFrame:
     lz = _lz(spark, root)
-    v = account_values_of(lz).where(F.col("valuation_date") == F.lit(valuation_date))
+    v = val.account_value_monthly(valuation_at(lz, valuation_date))
     per = v.groupBy("customer_id").agg(
         F.count(F.lit(1)).alias("accounts"),
         F.array_sort(F.collect_set("kind")).alias("kinds"),

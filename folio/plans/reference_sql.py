@@ -345,7 +345,7 @@ CASH_LEDGER = f"""
 STANDARDIZE_CASH_STATEMENTS = CASH_LEDGER
 
 _DAILY_CASH = f"""
-  SELECT *, sum(day_amount) OVER (PARTITION BY kind, customer_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS computed_balance
+  SELECT *, coalesce(sum(day_amount) OVER (PARTITION BY kind, customer_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW), 0) AS computed_balance
   FROM (
     SELECT kind, customer_id, day, count(*) AS movements, sum(amount) AS day_amount,
       coalesce(list_sort(list_distinct(list(stated_balance) FILTER (WHERE stated_balance IS NOT NULL))), []) AS stated_balances
@@ -631,8 +631,8 @@ EXPECTATIONS_QUOTATIONS = None  # needs the ISIN check digit; tested against a b
 SHARE_PLAN_VALUE_CHECK = f"""
   SELECT * FROM (
     SELECT t.delivery_id, allocation_date AS allocation_date_txt, plan,
-      {clean_number('estimated_current_outstanding_value')} - {clean_number('outstanding_quantity')} * {clean_number('market_price')} AS outstanding_diff,
-      {clean_number('estimated_current_available_value')} - {clean_number('available_quantity')} * {clean_number('market_price')} AS available_diff
+      {clean_number('outstanding_quantity')} * {clean_number('market_price')} - {clean_number('estimated_current_outstanding_value')} AS outstanding_diff,
+      {clean_number('available_quantity')} * {clean_number('market_price')} - {clean_number('estimated_current_available_value')} AS available_diff
     FROM share_plan_statement t JOIN ({DELIVERIES}) m USING (delivery_id) WHERE NOT m.is_replay
   ) WHERE abs(outstanding_diff) > 0.01 OR abs(available_diff) > 0.01
 """

@@ -90,18 +90,23 @@ def _steps(spark: SparkSession, lz: Landing) -> list[tuple[str, str, Callable[[]
 def refresh_all_layers(spark: SparkSession, root: str, scale: str | None = None, stop_after: int | None = None) -> DataFrame:
     """Refresh every layer from the landing root; resumable and idempotent.
 
+    A run belongs to the deliveries it finds: it resumes where it stopped,
+    does nothing once complete, and starts anew when deliveries have come in.
+
     ``scale`` names the run (runs of different landing roots or scales keep
     separate logs). ``stop_after`` ends the run after that many new steps,
     as an interrupted run would.
     """
     ensure_layers(spark)
     lz = Landing(spark, root)
-    run = scope_key(f"{root}|{scale or ''}")
+    content = F.sum(F.xxhash64("delivery_id", "feed_nm", "landing_file").cast("decimal(38,0)"))
+    found = lz.manifest().agg(F.count(F.lit(1)), content).first()
+    run = f"{scope_key(root)}-{scope_key(f'{scale}|{found[0]}|{found[1]}')}"
     log = CommitLog(spark, f"{table_location(spark, 'refined', '_refresh_runs')}/{run}", RUN_LOG_SCHEMA)
-    done = {r["step"] for r in log.entries().select("step").collect()}
+    done = {r["table_name"] for r in log.entries().select("table_name").collect()}
     ran = 0
     for i, (layer, name, fn) in enumerate(_steps(spark, lz)):
-        if i in done:
+        if name in done:
             continue
         if stop_after is not None and ran >= stop_after:
             break

@@ -113,23 +113,23 @@ def cash_balance_query(cash: DataFrame, target_dir: str, checkpoint_dir: str) ->
     )
 
 
-def daily_flows_query(cash: DataFrame, target_dir: str, checkpoint_dir: str, watermark: str = "30 days") -> StreamingQuery:
+def daily_flows_query(cash: DataFrame, target_dir: str, checkpoint_dir: str, watermark: str = "800 days") -> StreamingQuery:
     """Daily deposit and withdrawal totals per account kind, in event time.
 
-    Rows whose day is older than the watermark (the latest day seen minus
-    ``watermark``) are dropped as too late; a day's window is emitted once
-    the watermark passes its end.
+    Deposits and withdrawals are told by ``category``: purchases, fees and
+    income are neither. A day's totals are written anew in every batch that
+    changes them; read them with :func:`read_changelog` by ``day`` and
+    ``kind``. Rows older than the latest day seen minus ``watermark`` are
+    dropped as too late. A statement file covers a year and may arrive
+    months after it, hence the default.
     """
     ev = cash.withColumn("event_ts", F.col("day").cast("timestamp")).withWatermark("event_ts", watermark)
-    agg = ev.groupBy(F.window("event_ts", "1 day"), "kind").agg(
-        F.sum(F.when(F.col("amount") > 0, F.col("amount")).otherwise(0.0)).alias("deposits"),
-        F.sum(F.when(F.col("amount") < 0, F.col("amount")).otherwise(0.0)).alias("withdrawals"),
-        F.count(F.lit(1)).alias("rows"),
-    ).select(F.col("window.start").cast("date").alias("day"), "kind", "deposits", "withdrawals", "rows")
+    total = lambda category: F.coalesce(F.sum(F.when(F.col("category") == category, F.col("amount"))), F.lit(0.0)).alias(category)
+    agg = ev.groupBy(F.window("event_ts", "1 day"), "kind").agg(total("deposits"), total("withdrawals"), F.count(F.lit(1)).alias("rows"))
     return (
-        agg.writeStream.outputMode("append")
-        .format("parquet")
-        .option("path", target_dir)
+        agg.select(F.col("window.start").cast("date").alias("day"), "kind", "deposits", "withdrawals", "rows")
+        .writeStream.outputMode("update")
+        .foreachBatch(changelog_sink(target_dir))
         .option("checkpointLocation", checkpoint_dir)
         .trigger(availableNow=True)
         .start()

@@ -9,10 +9,7 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(__file__))
 
-
-def data_root() -> str:
-    """Folder holding sf0.001, sf0.01, sf0.1 and odd (from TEST_DATA_DIR)."""
-    return os.environ["TEST_DATA_DIR"].rstrip("/")
+from landing_data import data_root
 
 
 @pytest.fixture(scope="session")

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 
 from compare import compare, duckdb_frame
-from conftest import data_root
 from folio.plans import jobs
 from folio.plans.reference_sql import BY_JOB
+from landing_data import data_root
 
 NAMES = sorted(k for k, v in BY_JOB.items() if v)
 

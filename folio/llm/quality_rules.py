@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -23,6 +24,10 @@ CUTOFFS: dict[str, tuple[float, ...]] = {
     "repeated_word_share": (0.28, 0.25, 0.2, 0.15, 0.1, 0.05),
     "characters_per_word": (30.0, 20.0, 15.0, 12.0, 10.0, 8.0),
 }
+#: The order in which cutoffs come into force: the mildest of every measure, then the next of every measure.
+SERIES = tuple(chain(*zip(*([(m, c) for c in grid] for m, grid in CUTOFFS.items()), strict=True)))
+#: The part of the allowed doubt that goes to proofs for all strata together; the rest is divided among proofs for single strata.
+TOGETHER = 0.9
 _IS_SYMBOL = np.zeros(256, bool)
 _IS_SYMBOL[list(b"#*$%&|<>")] = True
 
@@ -103,31 +108,43 @@ def chance_of_at_most(k: int, n: int, risk: float) -> float:
     return float(min(1.0, np.exp(logs).sum()))
 
 
-def certified_cutoffs(good: DataFrame, strata: int, risk: float, doubt: float) -> DataFrame:
-    """For each stratum the strictest cutoff of each measure that is proven harmless.
+def labels_needed(risk: float, doubt: float) -> int:
+    """The fewest good texts that can prove a cutoff which rejects none of them."""
+    return math.ceil(math.log(TOGETHER * doubt) / math.log1p(-risk))
 
-    ``good`` holds measured texts that people called good. A cutoff is proven
-    if, were its true share of rejected good texts as high as allowed, so few
-    rejections would be seen with a chance below ``doubt`` divided by all
-    tests made (Bonferroni). Each measure may use an equal part of ``risk``,
-    so all of them together reject at most ``risk`` of a stratum's good texts,
-    in all strata at once, with confidence ``1 - doubt``. A stratum with too
-    few labels gets no cutoff. Returns ``stratum`` and a column of each measure.
+
+def certified_cutoffs(good: DataFrame, risk: float, doubt: float) -> DataFrame:
+    """For each stratum how many cutoffs of ``SERIES`` are proven harmless together.
+
+    ``good`` holds texts that people called good, each with its ``stratum``
+    and ``breaks``, the place in ``SERIES`` of the first cutoff it exceeds.
+    The first cutoffs up to some place are proven if, were their true share of
+    rejected good texts as high as ``risk``, so few rejections would be seen
+    with a chance below the allowed doubt. Places are tested in order and the
+    first failure ends the series, so further tests cost no certainty.
+
+    The series is walked twice: by all strata in step, each test with the part
+    ``TOGETHER`` of ``doubt``, which suits strata with few labels; and by each
+    stratum alone with an equal share of the rest, so that one whose good texts
+    are unusual does not hold up the others. The longer of both counts. With
+    confidence ``1 - doubt``, no stratum loses more than ``risk`` of its good
+    texts. Strata with fewer than :func:`labels_needed` good texts are left out.
     """
-    tests = strata * sum(map(len, CUTOFFS.values()))
-    allowed = risk / len(CUTOFFS)
 
-    @F.pandas_udf("boolean")
-    def proven(rejected: pd.Series, n: pd.Series) -> pd.Series:
-        return pd.Series([chance_of_at_most(int(k), int(m), allowed) < doubt / tests for k, m in zip(rejected, n, strict=True)], dtype=bool)
+    def proven(part: Column) -> Column:
+        @F.pandas_udf("int")
+        def length(rejected: pd.Series, n: pd.Series, doubt: pd.Series) -> pd.Series:
+            passed = [[chance_of_at_most(int(k), int(m), risk) < d for k in ks] for ks, m, d in zip(rejected, n, doubt, strict=True)]
+            return pd.Series([[*p, False].index(False) for p in passed], dtype="int32")
 
-    measures = _measures()
-    counts = good.groupBy("stratum").agg(
-        F.count(F.lit(1)).alias("n"), *[F.count_if(measures[m] > c).alias(f"{m}_{i}") for m, grid in CUTOFFS.items() for i, c in enumerate(grid)]
-    )
-    tried = F.array(*[F.struct(F.lit(m).alias("measure"), F.lit(c).alias("cutoff"), F.col(f"{m}_{i}").alias("rejected")) for m, grid in CUTOFFS.items() for i, c in enumerate(grid)])
-    passed = counts.select("stratum", "n", F.inline(tried)).where(proven("rejected", "n"))
-    return passed.groupBy("stratum").agg(*[F.min(F.when(F.col("measure") == m, F.col("cutoff"))).alias(m) for m in CUTOFFS])
+        return length("rejected", "n", part)
+
+    rejected = F.array(*[F.count_if(F.col("breaks") <= i) for i in range(len(SERIES))])
+    counts = good.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), rejected.alias("rejected")).where(F.col("n") >= labels_needed(risk, doubt))
+    counts = stored(counts.withColumn("in_step", proven(F.lit(TOGETHER * doubt))))
+    all_strata = counts.agg(F.count(F.lit(1)).alias("strata"), F.min("in_step").alias("together"))
+    alone = proven((1 - TOGETHER) * doubt / F.col("strata"))
+    return counts.crossJoin(F.broadcast(all_strata)).select("stratum", F.greatest("together", alone).alias("proven"))
 
 
 def judge_quality(docs: DataFrame, labels: DataFrame, stratum_col: str = "lang", risk: float = 0.01, doubt: float = 0.05) -> DataFrame:
@@ -136,7 +153,9 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum_col: str = "lang",
     ``docs`` has ``doc_id``, ``text`` and a stratum column; ``labels`` has
     ``doc_id`` and ``quality`` (1 for good). Fixed rules reject texts of under
     20 words and those with more than 30% of their words in repeated 8-word
-    windows; the cutoffs of :func:`certified_cutoffs` reject further ones.
+    windows; the cutoffs of :func:`certified_cutoffs` reject further ones. At
+    most the share ``risk`` of the good texts of any stratum is lost to these,
+    with confidence ``1 - doubt``.
 
     Returns for each row ``doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, kept, stratum``. A null text has
@@ -149,12 +168,12 @@ def judge_quality(docs: DataFrame, labels: DataFrame, stratum_col: str = "lang",
     schema = "doc_id long, stratum string, n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long"
     measured = rows.mapInArrow(measure_texts, schema)
     failed = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
-    measured = stored(measured.withColumn("base_failed", failed))
+    measures = _measures()
+    breaks = F.coalesce(*[F.when(measures[m] > c, F.lit(i)) for i, (m, c) in enumerate(SERIES)])
+    measured = stored(measured.withColumns({"base_failed": failed, "breaks": breaks}))
     good = labels.where("quality = 1").select("doc_id").distinct()
-    good = stored(measured.where("not base_failed").join(good, "doc_id", "left_semi"))
-    strata = good.select("stratum").distinct().count()
-    cutoffs = certified_cutoffs(good, max(1, strata), risk, doubt).withColumnRenamed("stratum", "of")
-    too_high = [F.coalesce(value > F.col(f"cutoffs.{name}"), F.lit(False)) for name, value in _measures().items()]
-    rejected = too_high[0] | too_high[1] | too_high[2] | too_high[3]
-    judged = measured.join(cutoffs.alias("cutoffs"), F.col("stratum").eqNullSafe(F.col("of")), "left").withColumn("kept", ~F.col("base_failed") & ~rejected)
+    good = measured.where("not base_failed").join(good, "doc_id", "left_semi")
+    cutoffs = certified_cutoffs(good, risk, doubt).withColumnRenamed("stratum", "of")
+    rejected = F.coalesce(F.col("breaks") < F.col("proven"), F.lit(False))
+    judged = measured.join(cutoffs, F.col("stratum").eqNullSafe(F.col("of")), "left").withColumn("kept", ~F.col("base_failed") & ~rejected)
     return with_null_ids(judged, "doc_id").select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "stratum")

@@ -128,6 +128,27 @@ def test_quality_counts_and_certificates(spark, texts):
     assert chance_of_at_most(0, 100, 0.03) == pytest.approx(0.97**100)
 
 
+def test_proven_cutoffs_reject_junk(spark):
+    # All texts are made up for the test; junk has a symbol after every other word.
+    rnd, rows = random.Random(4), []
+    for lang, n, mark in (("aa", 700, ""), ("bb", 700, "#"), ("cc", 320, ""), ("dd", 100, ""), (None, 700, "")):
+        for i in range(n + 10):
+            words = ["".join(rnd.choices("abcdefgh", k=5)) for _ in range(40)]
+            rows.append((len(rows), " ".join(w + ("#" if i >= n else mark) * (k % 2) for k, w in enumerate(words)), lang, i < n))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, good boolean")
+    labels = ("doc_id", F.col("good").cast("int").alias("quality"))
+
+    def kept(docs):
+        judged = judge_quality(docs, docs.select(*labels)).join(docs.select("doc_id", "good"), "doc_id")
+        return {(r["stratum"], r["good"]): r["n"] for r in judged.where("kept").groupBy("stratum", "good").agg(F.count("*").alias("n")).collect()}
+
+    # In bb such symbols are usual, so nothing is proven there, nor for all languages in step; cc has too few labels to stand alone, dd too few for any proof.
+    good = {("aa", True): 700, ("bb", True): 700, ("cc", True): 320, ("dd", True): 100, (None, True): 700}
+    assert kept(docs) == {**good, ("bb", False): 10, ("cc", False): 10, ("dd", False): 10}
+    del good["bb", True]
+    assert kept(docs.where("lang is null or lang <> 'bb'")) == {**good, ("dd", False): 10}
+
+
 def test_secrets_are_scanned_once_and_found_everywhere(spark):
     # The credentials are made up for the test.
     secret = "é password = 'abc123' AKIA" + "Q" * 16 + " token:ab " + "0a" * 12

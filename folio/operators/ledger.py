@@ -213,26 +213,21 @@ def switch_legs(rows: DataFrame) -> DataFrame:
 def similar_names(unresolved: DataFrame, assets: DataFrame, min_score: float = 0.5) -> DataFrame:
     """Best asset match by word-token Jaccard similarity for names no exact or prefix rule resolves.
 
+    Every name that an ISIN has had is compared, and its best one counts.
     Tokens are joined as equi-join keys (an inverted index), so only names
     sharing at least one word are ever compared.
     """
-    def tokens(df: DataFrame, key: str, name_col: str) -> DataFrame:
-        return df.select(
-            key, F.array_distinct(F.split(norm_name(F.col(name_col)), " ")).alias("toks")
-        ).where(F.size("toks") > 0)
-
-    left = tokens(unresolved.select("instrument_nm").distinct(), "instrument_nm", "instrument_nm")
-    right_assets = assets.select(clean_code(F.col("isin")).alias("isin"), "asset_nm").where(F.col("isin").isNotNull())
-    right = (
-        right_assets.select("isin", F.first("asset_nm").over(Window.partitionBy("isin").orderBy("asset_nm")).alias("asset_nm"))
-        .distinct()
-    )
-    right = tokens(right, "isin", "asset_nm").join(right.select("isin", "asset_nm"), "isin")
+    def tokens(df: DataFrame, *keys: str) -> DataFrame:
+        return df.select(*keys, F.array_distinct(F.split(norm_name(F.col(keys[-1])), " ")).alias("toks")).where(F.size("toks") > 0)
+
+    left = tokens(unresolved.select("instrument_nm").distinct(), "instrument_nm")
+    names = assets.select(clean_code(F.col("isin")).alias("isin"), "asset_nm").where(F.col("isin").isNotNull() & F.col("asset_nm").isNotNull())
+    right = tokens(names.distinct(), "isin", "asset_nm")
     lt = left.select("instrument_nm", F.size("toks").alias("n_l"), F.explode("toks").alias("tok"))
     rt = right.select("isin", "asset_nm", F.size("toks").alias("n_r"), F.explode("toks").alias("tok"))
     shared = lt.join(rt, "tok").groupBy("instrument_nm", "isin", "asset_nm", "n_l", "n_r").agg(F.count(F.lit(1)).alias("shared"))
     scored = shared.withColumn("score", F.col("shared") / (F.col("n_l") + F.col("n_r") - F.col("shared")))
-    w = Window.partitionBy("instrument_nm").orderBy(F.col("score").desc(), F.col("isin"))
+    w = Window.partitionBy("instrument_nm").orderBy(F.col("score").desc(), F.col("isin"), F.col("asset_nm"))
     best = scored.withColumn("_rn", F.row_number().over(w)).where("_rn = 1")
     return best.select(
         "instrument_nm",

@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 
 from folio.operators.holdings import average_cost_pools, realized_gains
+from folio.operators.ledger import similar_names
 from folio.operators.performance import _solve_mwr
 from folio.plans import jobs
 
@@ -169,3 +170,15 @@ def test_scd2_versions_never_overlap(spark, odd_dir):
 
         assert h.groupBy(key).agg(F.count_if("is_current").alias("c")).where("c <> 1").count() == 0
         assert h.where("valid_to IS NOT NULL AND valid_to < valid_from").count() == 0
+
+
+def test_similar_names_compare_every_name_of_an_isin(spark):
+    # The names are made up for the test.
+    assets = [("GB01", None), ("GB01", "Alder Global Bond Fund"), ("GB02", "Ash Old Name"), ("GB02", "Birch Emerging Markets Equity"), ("GB03", None)]
+    names = [("alder global bond",), ("Birch Emerging Markets Income",), ("Ash Old",), ("unheard of",)]
+    got = similar_names(spark.createDataFrame(names, "instrument_nm string"), spark.createDataFrame(assets, "isin string, asset_nm string"))
+    assert {tuple(r) for r in got.collect()} == {
+        ("alder global bond", "GB01", "Alder Global Bond Fund", 0.75),
+        ("Birch Emerging Markets Income", "GB02", "Birch Emerging Markets Equity", 0.6),
+        ("Ash Old", "GB02", "Ash Old Name", 0.666667),
+    }

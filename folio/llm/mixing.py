@@ -53,38 +53,37 @@ def mix_sources(
     docs: DataFrame,
     weights: Mapping[str | None, float] | None = None,
     seed: int = 1,
-    id_col: str = "doc_id",
     source_col: str = "source",
 ) -> DataFrame:
     """Repeat or leave out documents so that sources reach their target weights, in random order.
 
     Each document gets a Poisson number of copies whose mean is its source's
     rate (see :func:`repetition_rates`), found by inverting the distribution
-    at a number hashed from ``seed`` and the id: a rerun gives the same
-    mixture. Every copy then goes to a random partition and a random place in
-    it.
+    at a number hashed from ``seed`` and the whole row: a rerun gives the same
+    mixture, and different documents with the same id, or none, are drawn
+    apart. Every copy then goes to a random partition and a random place in it.
 
     Returns all columns of ``docs`` and ``copy_number`` (from 1; it replaces a
     column of that name). A null source is a source of its own; rows that
-    share an id get equally many copies; an empty table stays empty.
+    are equal throughout get equally many copies; an empty table stays empty.
     """
     rates = repetition_rates(docs, source_col, weights).where("rate > 0")
     parts = F.greatest(F.ceil(F.col("rate") / LARGEST_MEAN), F.lit(1)).cast("int")
     draws = rates.select("source", parts.alias("parts"), _cumulative(F.col("rate") / parts).alias("upto"))
     if rates.count() <= BROADCAST_SOURCES:
         draws = F.broadcast(draws)
-    rows = docs.select(F.struct("*").alias("doc"))
+    rows = docs.select(F.struct("*").alias("doc"), F.xxhash64(F.struct("*")).alias("key"))
     drawn = F.aggregate(
         F.sequence(F.lit(1), F.col("parts")),
         F.lit(0),
-        lambda n, part: n + F.size(F.filter("upto", lambda p: p < _uniform(F.lit(seed), F.col(f"doc.{id_col}"), part))),
+        lambda n, part: n + F.size(F.filter("upto", lambda p: p < _uniform(F.lit(seed), F.col("key"), part))),
     )
     copies = (
         rows.join(draws, F.col(f"doc.{source_col}").eqNullSafe(F.col("source")))
         .withColumn("n", drawn)
         .where("n > 0")
-        .select("doc", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy_number"))
-        .withColumn("place", F.xxhash64(F.lit(seed + 1), F.col(f"doc.{id_col}"), "copy_number"))
+        .select("doc", "key", F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy_number"))
+        .withColumn("place", F.xxhash64(F.lit(seed + 1), "key", "copy_number"))
     )
     kept = [F.col(f"doc.`{c}`") for c in docs.columns if c != "copy_number"]
     return copies.repartition("place").sortWithinPartitions("place").select(*kept, "copy_number")

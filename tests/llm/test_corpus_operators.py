@@ -186,6 +186,12 @@ def test_mixture_reaches_its_weights(spark):
     assert all(abs(r["count"] - 10_000) < 500 for r in got) and len(got) == 2
 
 
+def test_mixture_draws_documents_without_an_id_apart(spark):
+    docs = spark.range(20_000).select(F.when(F.col("id") % 2 > 0, 7).alias("doc_id"), F.col("id").cast("string").alias("text"), F.lit("one").alias("source"))
+    got = {r["doc_id"]: r for r in mix_sources(docs).groupBy("doc_id").agg(F.count("*").alias("n"), F.count_distinct("text").alias("texts")).collect()}
+    assert all(abs(got[i]["n"] - 10_000) < 500 and abs(got[i]["texts"] - 6321) < 300 for i in (None, 7))
+
+
 @pytest.mark.parametrize("ids", [[], [7], [3] * 5000, list(range(4000)), np.random.default_rng(2).integers(0, 50_000, 60_000)])
 def test_range_coder_round_trip(ids):
     ids = np.array(ids, np.uint32)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from folio.llm.exact_dedup import exact_duplicates
 from folio.llm.frames import new_folder, remove_folder, stored
 from folio.llm.language_id import identify_languages
+from folio.llm.merkle import digest, fold, merkle_manifest, siblings
 from folio.llm.mixing import mix_sources
 from folio.llm.near_dedup import near_duplicates
 from folio.llm.packing import pack_documents
@@ -105,3 +106,24 @@ def cut_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def plan_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document's token ids go in training sequences of 2048."""
     return pack_documents(_table(spark, folder, "documents"), tokenizer_file("byte_bpe_50k.json"), 1)
+
+
+def build_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A signed list of all documents, and a trial of it.
+
+    Documents form a tree for each language. Every proof is then followed from
+    the document as it would be received; in about a seventh of them
+    ``n_chars`` was changed on the way, which the root must give away.
+    """
+    docs = _table(spark, folder, "documents")
+    changed = F.crc32(F.col("doc_id").cast("string")) % 7 == 0
+
+    def leaf(n_chars):
+        return digest(F.col("doc_id"), F.col("source"), F.col("lang"), n_chars, F.col("text"))
+
+    received = F.when(changed, leaf(F.col("n_chars") + 1))
+    rows = docs.select("doc_id", "lang", leaf(F.col("n_chars")).alias("leaf"), received.alias("received"))
+    found = merkle_manifest(rows, F.col("leaf"), F.col("lang"), F.col("doc_id"))
+    found = found.withColumn("folded_root", fold(F.coalesce("row.received", "leaf"), F.col("proof")))
+    proof = F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256")
+    return found.select("row.doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))

@@ -23,6 +23,7 @@ from folio.llm.repeated_passages import remove_repeated_passages
 from folio.llm.secret_scan import locate_findings, scan_versions
 from folio.llm.token_files import read_token_digests, write_token_files
 from folio.llm.url_filter import judge_urls
+from folio.llm.warc import read_archives, row_id, write_archives
 
 #: Sites and sections whose pages are let in or kept out.
 PAGE_RULES = (("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"), ("block", "com/de/"))
@@ -127,3 +128,19 @@ def build_manifest(spark: SparkSession, folder: str) -> DataFrame:
     found = found.withColumn("folded_root", fold(F.coalesce("row.received", "leaf"), F.col("proof")))
     proof = F.sha2(siblings(F.col("proof")), 256).alias("proof_sha256")
     return found.select("row.doc_id", "leaf", "subroot", "root", proof, "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Write all pages as web archives, read them back and report what each record holds; fails where one is damaged."""
+    files = new_folder(spark, "archives")
+    write_archives(_table(spark, folder, "pages"), files)
+    found = read_archives(spark, files).select(
+        row_id("record_id").cast("long").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        F.when(F.col("intact"), F.col("record_type")).otherwise(F.raise_error(F.concat(F.lit("damaged record "), "record_id"))).alias("record_type"),
+        row_id("refers_to").cast("long").alias("refers_to"),
+    )
+    found = stored(found)
+    remove_folder(spark, files)
+    return found

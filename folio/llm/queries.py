@@ -21,6 +21,7 @@ from folio.llm.packing import pack_documents
 from folio.llm.quality_rules import judge_quality
 from folio.llm.repeated_passages import remove_repeated_passages
 from folio.llm.secret_scan import locate_findings, scan_versions
+from folio.llm.token_alignment import link_counts, score_documents, write_alignment
 from folio.llm.token_files import read_token_digests, write_token_files
 from folio.llm.url_filter import judge_urls
 from folio.llm.warc import read_archives, row_id, write_archives
@@ -144,3 +145,12 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     found = stored(found)
     remove_folder(spark, files)
     return found
+
+
+def align_vocabularies(spark: SparkSession, folder: str) -> DataFrame:
+    """How the ids of a byte-level and a sentencepiece vocabulary match up in each document, and how usual its links are."""
+    files = new_folder(spark, "alignment")
+    write_alignment(_table(spark, folder, "documents"), files, tokenizer_file("byte_bpe_50k.json"), tokenizer_file("piece_bpe_32k.model"))
+    scores = stored(score_documents(spark, files, stored(link_counts(spark, files))))
+    remove_folder(spark, files)
+    return scores

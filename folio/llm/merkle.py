@@ -116,7 +116,7 @@ def _descend(levels: list[tuple[DataFrame, int]], roots: DataFrame, trees: int,
         parents = F.broadcast(parents) if many <= SMALL_LEVEL else parents
         lower = level.join(parents, (F.col("tree") == F.col("tree_of")) & (F.floor(F.col("place") / fanout) == F.col("parent")))
         proof = F.concat(F.array("run"), F.col("proof")).alias("proof")
-        above, many = lower.select("tree", "place", "subroot", proof).union(top(height)), total + trees
+        above, many = stored(lower.select("tree", "place", "subroot", proof).union(top(height)).coalesce(1 + total // NODES_PER_TASK)), total + trees
     return above
 
 

@@ -6,8 +6,6 @@ import hashlib
 import os
 import re
 import sys
-from bisect import bisect_right
-from collections import Counter
 from collections.abc import Iterator
 
 import numpy as np
@@ -50,10 +48,11 @@ class TokenAligner:
         byte = {chr(b): b for b in _SHOWN} | {chr(256 + k): b for k, b in enumerate(hidden)}
         names = (self.a.id_to_token(i) for i in range(self.a.get_vocab_size()))
         self.bytes_a = [bytes(byte[c] for c in name) if all(c in byte for c in name) else name.encode() for name in names]
-        self.space = self.b.piece_to_id("▁")
-        self.is_byte = [self.b.is_byte(i) for i in range(len(self.b))]
+        self.is_byte = np.array([self.b.is_byte(i) for i in range(len(self.b))])
         pieces = [self.b.id_to_piece(i).replace("▁", " ") for i in range(len(self.b))]
         self.bytes_b = [bytes([int(p[1:-1], 16)]) if one else p.encode() for p, one in zip(pieces, self.is_byte, strict=True)]
+        self.sizes_a, self.sizes_b = (np.array([len(t) for t in tokens]) for tokens in (self.bytes_a, self.bytes_b))
+        self.spaces = {chr(c) for c in range(0x3001) if re.match(f"[{_SPACE}]", chr(c))}
         joined = "".join({re.escape(c) for p in pieces for c in re.findall(f"[^{_SPACE}]([{_SPACE}])", p)})
         on = f"(?:[{joined}][{_SPACE}]*[^{_SPACE}]*)*" if joined else ""
         self.pattern = re.compile(f"[{_SPACE}]*[^{_SPACE}]+{on}|[{_SPACE}]+")
@@ -64,68 +63,82 @@ class TokenAligner:
         self.known: dict[str, int] = {}
         self.pairs: dict[int, int] = {}
         self.groups: list[str] = []
+        self.new: list[tuple[np.ndarray, ...]] = []
         self.sums = np.zeros((0, 5), np.int64)
         self.bounds, self.linked, self.times = np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
-    def _ends_a(self, piece: str, encoding) -> list[int]:
-        """The byte that each token of A ends before: by its last character, or by its own bytes where it ends within one."""
-        at_byte = range(len(piece) + 1) if piece.isascii() else np.cumsum([0, *(len(c.encode()) for c in piece)]).tolist()
-        ends, at, spans = [], 0, encoding.offsets
-        for token, (_, end), after in zip(encoding.ids, spans, [*(s for s, _ in spans[1:]), len(piece)], strict=True):
-            at = at + len(self.bytes_a[token]) if after < end else at_byte[end]
-            ends.append(at)
-        return ends
-
-    def _ends_b(self, tokens, shift: int) -> list[int]:
-        """The same for B, whose spans count bytes; tokens for single bytes of a character share its span."""
-        ends, at = [], 0
-        for token in tokens:
-            at = at + 1 if self.is_byte[token.id] else token.end + shift
-            ends.append(at)
-        return ends
-
-    def aligned(self, pieces: list[str]) -> Iterator[list[tuple[list[int], list[int], int]] | None]:
-        """For each piece its groups: ids of A, ids of B and the byte they end before. None where bytes get lost.
-
-        Each piece begins with white space.
+    def spans(self, group: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray] | None]:
+        """For each text, which begins with a space: ids of A, the byte each ends before, and the same of B. None where bytes get lost.
+
+        Both libraries say which characters a token covers. Where several
+        tokens share a character, their own bytes tell where each ends.
         """
-        first = self.a.encode_batch(pieces, add_special_tokens=False)
-        second = self.b.encode([p.removeprefix(" ") for p in pieces], return_type="proto", num_threads=1)
-        for piece, encoding, spans in zip(pieces, first, second, strict=True):
-            tokens = list(spans.pieces)
-            if piece[0] != " " and tokens[0].piece == "▁":
-                tokens = tokens[1:]
-            a, b, raw = encoding.ids, [t.id for t in tokens] if piece != " " else [self.space], piece.encode()
+        first = self.a.encode_batch(group, add_special_tokens=False)
+        second = self.b.encode([t[1:] for t in group], return_type="proto", num_threads=1)
+        for text, encoding, found in zip(group, first, second, strict=True):
+            raw, a, b = text.encode(), encoding.ids, [t.id for t in found.pieces]
             if b"".join([self.bytes_a[i] for i in a]) != raw or b"".join([self.bytes_b[i] for i in b]) != raw:
                 yield None
                 continue
-            ends_a, ends_b = self._ends_a(piece, encoding), self._ends_b(tokens, int(piece[0] == " ")) if piece != " " else [1]
-            out, at_a, at_b = [], 0, 0
-            for end in sorted(set(ends_a).intersection(ends_b)):
-                to_a, to_b = bisect_right(ends_a, end, at_a), bisect_right(ends_b, end, at_b)
-                out.append((a[at_a:to_a], b[at_b:to_b], end))
-                at_a, at_b = to_a, to_b
-            yield out
+            at_byte = np.flatnonzero((np.frombuffer(raw + b"a", np.uint8) & 0xC0) != 0x80)
+            covers = np.array(encoding.offsets, np.int64).reshape(-1, 2)
+            shares = np.append(covers[1:, 0] < covers[:-1, 1], False)[: len(a)]
+            ends_a = np.where(shares, np.cumsum(self.sizes_a[a]), at_byte[covers[:, 1]])
+            ends_b = np.where(self.is_byte[b], np.cumsum(self.sizes_b[b]), np.array([t.end for t in found.pieces], np.int64) + 1)
+            yield np.array(a, np.int64), ends_a, np.array(b, np.int64), ends_b
 
     def _learn(self, pieces: list[str]) -> None:
-        sums, linked, times, sizes = [], [], [], []
-        for groups in self.aligned(pieces):
-            lost, groups, counts = groups is None, groups or [], Counter()
-            for a, b, _ in groups:
-                if len(a) == len(b) == 1:
-                    counts[a[0] << 32 | b[0]] += 1
+        """Align new pieces, many in one text: only those that end in white space would run into the next."""
+        alone = [p for p in pieces if p[-1] in self.spaces]
+        others = [p for p in pieces if p[-1] not in self.spaces]
+        chunks = [[p] for p in alone] + [others[k : k + 500] for k in range(0, len(others), 500)]
+        while chunks:
+            again = []
+            for chunk, found in zip(chunks, self.spans([" a" + "".join(c) for c in chunks]), strict=True):
+                if found is None and len(chunk) > 1:
+                    again += [chunk[: len(chunk) // 2], chunk[len(chunk) // 2 :]]
                 else:
-                    for i, m in Counter(a).items():
-                        for j, n in Counter(b).items():
-                            counts[i << 32 | j] += m * n
-            self.groups.append(";".join([f"{','.join(map(str, a))}|{','.join(map(str, b))}" for a, b, _ in groups]))
-            sums.append((sum(len(a) for a, _, _ in groups), sum(len(b) for _, b, _ in groups), len(groups), sum(counts.values()), lost))
-            linked += [self.pairs.setdefault(p, len(self.pairs)) for p in counts]
-            times += counts.values()
-            sizes.append(len(counts))
-        self.sums = np.concatenate([self.sums, np.array(sums, np.int64)])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(sizes)])
-        self.linked, self.times = np.append(self.linked, np.array(linked, np.int64)), np.append(self.times, np.array(times, np.int64))
+                    self._keep(chunk, found)
+            chunks = again
+
+    def _keep(self, chunk: list[str], found) -> None:
+        """Remember the groups and links of pieces that were read together after `` a``."""
+        self.known.update(zip(chunk, range(len(self.known), len(self.known) + len(chunk)), strict=True))
+        if found is None:
+            self.groups.append("")
+            self.new.append((np.array([[0, 0, 0, 0, 1]]), np.zeros(1, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)))
+            return
+        a, ends_a, b, ends_b = found
+        ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
+        of_a, of_b = np.searchsorted(ends, ends_a), np.searchsorted(ends, ends_b)
+        bounds = 2 + np.cumsum([0, *(len(p.encode()) for p in chunk)])
+        piece = np.searchsorted(bounds, ends) - 1
+        n_a, n_b = np.bincount(of_a, minlength=len(ends)), np.bincount(of_b, minlength=len(ends))
+        sums = [np.bincount(piece + 1, x, len(chunk) + 1)[1:] for x in (n_a, n_b, np.ones(len(ends)), n_a * n_b)]
+
+        # Distinct ids of each group, how often each occurs, and all pairs of them.
+        (key_a, m_a), (key_b, m_b) = (np.unique(of << 32 | ids, return_counts=True) for of, ids in ((of_a, a), (of_b, b)))
+        partners = np.bincount(key_b >> 32, minlength=len(ends))
+        each = partners[key_a >> 32]
+        left = np.repeat(np.arange(len(key_a)), each)
+        right = np.repeat((np.cumsum(partners) - partners)[key_a >> 32] - np.cumsum(each) + each, each) + np.arange(each.sum())
+        pairs, times = (key_a[left] & 0xFFFFFFFF) << 32 | key_b[right] & 0xFFFFFFFF, m_a[left] * m_b[right]
+        of = piece[key_a[left] >> 32]
+        pairs, times, of = pairs[of >= 0], times[of >= 0], of[of >= 0]
+        distinct, which = np.unique(pairs, return_inverse=True)
+        linked = np.array([self.pairs.setdefault(p, len(self.pairs)) for p in distinct.tolist()], np.int64)[which]
+        self.new.append((np.array([*sums, np.zeros(len(chunk))], np.int64).T, np.bincount(of, minlength=len(chunk)), linked, times))
+
+        # Ids as text, A's before B's in each group, with what follows each.
+        side = np.repeat([0, 1], [len(a), len(b)])
+        group, ids = np.concatenate([of_a, of_b]), np.concatenate([a, b])
+        order = np.argsort(group * 2 + side, kind="stable")
+        group, side = group[order], side[order]
+        ends_part = np.append((group[1:] != group[:-1]) | (side[1:] != side[:-1]), True)
+        marks = np.array([",", "|", ";"])[np.where(ends_part, 1 + side, 0)].tolist()
+        written = [f"{i}{mark}" for i, mark in zip(ids[order].tolist(), marks, strict=True)]
+        upto = np.searchsorted(piece[group], np.arange(len(chunk) + 1)).tolist()
+        self.groups += ["".join(written[x:y])[:-1] for x, y in zip(upto, upto[1:], strict=False)]
 
     def align(self, group: list[str]) -> dict[str, object]:
         """Sums and links of some texts.
@@ -137,10 +150,12 @@ class TokenAligner:
         if len(self.known) > self.most_pieces:
             self._forget()
         split = [self.pattern.findall(" " + t) if t else [] for t in group]
-        new = list(dict.fromkeys(p for s in split for p in s if p not in self.known))
-        self.known.update(zip(new, range(len(self.known), len(self.known) + len(new)), strict=True))
-        for at in range(0, len(new), 5000):
-            self._learn(new[at : at + 5000])
+        if new := list(dict.fromkeys(p for s in split for p in s if p not in self.known)):
+            self._learn(new)
+            sums, sizes, linked, times = map(np.concatenate, zip(*self.new, strict=True))
+            self.new = []
+            self.sums, self.bounds = np.concatenate([self.sums, sums]), np.append(self.bounds, self.bounds[-1] + np.cumsum(sizes))
+            self.linked, self.times = np.append(self.linked, linked), np.append(self.times, times)
         numbers = [[self.known[p] for p in s] for s in split]
         numbers = [s if s and not self.sums[s, 4].any() else [] for s in numbers]
         digests = [hashlib.sha256(";".join([self.groups[i] for i in s]).encode()).hexdigest() if s else "" for s in numbers]
@@ -258,15 +273,14 @@ def aligned_groups(docs: DataFrame, path_a: str, path_b: str) -> DataFrame:
         aligner = _aligner(path_a, path_b)
         for batch in batches:
             for begin, end, group in text_groups(batch):
-                rows = []
-                for text in group:
-                    pieces = aligner.pattern.findall(" " + text) if text else []
-                    found, groups, at = list(aligner.aligned(pieces)) if pieces else [], [], 0
-                    for piece, part in zip(pieces, found if None not in found else [], strict=False):
-                        bounds = [0, *(e for _, _, e in part)]
-                        groups += [{"a": a, "b": b, "start": at + s, "end": at + e} for (a, b, e), s in zip(part, bounds, strict=False)]
-                        at += len(piece.encode())
-                    rows.append(groups)
+                rows = [[] for _ in group]
+                filled = [k for k, text in enumerate(group) if text]
+                for k, found in zip(filled, aligner.spans([" " + group[k] for k in filled]), strict=True):
+                    if found is not None:
+                        a, ends_a, b, ends_b = found
+                        ends = np.intersect1d(ends_a, ends_b, assume_unique=True)
+                        parts = (np.split(ids, np.searchsorted(of, ends[:-1], "right")) for ids, of in ((a, ends_a), (b, ends_b)))
+                        rows[k] = [{"a": x, "b": y, "start": s, "end": e} for x, y, s, e in zip(*parts, [0, *ends[:-1].tolist()], ends.tolist(), strict=True)]
                 kind = pa.list_(pa.struct({"a": pa.list_(pa.int32()), "b": pa.list_(pa.int32()), "start": pa.int64(), "end": pa.int64()}))
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(begin, end - begin), pa.array(rows, kind)], names=["doc_id", "groups"])
 

@@ -67,7 +67,7 @@ def _lines(**fields: Column) -> Column:
 
 
 def write_archives(
-    pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", least_revisit: int = 100, segment_bytes: int = 8192
+    pages: DataFrame, folder: str, id_col: str = "page_id", url_col: str = "url", payload_col: str = "html", least_revisit: int = 100, segment_bytes: int = 8192, compression: str = "gzip"
 ) -> None:
     """Write a record for each row to archives in a new folder.
 
@@ -77,6 +77,7 @@ def write_archives(
     records. A null payload is empty, a null URL is left out, and line
     breaks in URLs are percent-encoded. Rows that repeat an id get records
     of their own. Rows without an id revisit others but are never revisited.
+    Each task's file is compressed as a whole.
     """
     payload = F.coalesce(F.col(payload_col), F.lit("")).cast("binary")
     safe_url = F.col(url_col)
@@ -115,7 +116,7 @@ def write_archives(
         Content_Length=F.octet_length("piece"),
     )
     record = F.concat(F.concat(F.lit(f"{_VERSION}\r\n"), head, F.lit("\r\n")).cast("binary"), F.col("piece"))
-    parts.select(record.cast("string").alias("value")).write.option("lineSep", _END).text(folder)
+    parts.select(record.cast("string").alias("value")).write.option("lineSep", _END).text(folder, compression=compression)
 
 
 def _field(head: str, name: str) -> Column:
@@ -128,7 +129,7 @@ def _after(text: str, head: str) -> Column:
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of uncompressed archives, put together from their segments.
+    """The records of plain or compressed archives, put together from their segments.
 
     Continuations are grouped by the record they go on from and joined in the
     order of their numbers. Returns ``record_id, record_type, refers_to, url,

@@ -7,12 +7,13 @@ are windows partitioned by account and ordered by day.
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions.dates import parse_uk_date, uk_tax_year
+from folio.functions.dates import LAST_DAY, parse_uk_date, uk_tax_year
 from folio.functions.joins import cluster_by
 from folio.functions.numbers import clean_number
 from folio.functions.text import trim_ws
@@ -89,6 +90,19 @@ def balance_daily(ledger: DataFrame) -> DataFrame:
     )
 
 
+def month_end_balances(balances: DataFrame, last: dt.date = LAST_DAY) -> DataFrame:
+    """Each account's balance at every month end from its first movement to ``last``: ``kind, customer_id, valuation_date, balance``.
+
+    ``balances`` has a row for each account and day with movements. They are reduced to one for each month before any window runs.
+    """
+    account = ("kind", "customer_id")
+    months = balances.where(F.col("day") <= F.lit(last)).groupBy(*account, F.trunc("day", "month").alias("month")).agg(F.max_by("closing_balance", "day").alias("balance"))
+    months = months.withColumn("following", F.lead("month").over(Window.partitionBy(*account).orderBy("month")))
+    upto = F.coalesce(F.add_months("following", -1), F.trunc(F.lit(last), "month"))
+    each = months.select(*account, "balance", F.explode(F.sequence("month", upto, F.expr("interval 1 month"))).alias("month"))
+    return each.select(*account, F.last_day("month").alias("valuation_date"), "balance")
+
+
 def flows_monthly(ledger: DataFrame) -> DataFrame:
     """Monthly sums per category (0 when none) and net, per account."""
     aggs = [F.coalesce(F.sum(F.when(F.col("category") == c, F.col("amount"))), F.lit(0.0)).alias(c) for c in CATEGORIES]

@@ -11,13 +11,17 @@ through the manifest.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField
 
-from folio.functions.text import col_of
+from folio.functions.numbers import lenient_double, strict_int, strict_long
+from folio.functions.text import blank_to_null, col_of
 from folio.plans.catalog import ensure_layers, publish
-from folio.sources.csv import csv_scan
+from folio.plans.state import path_exists
+from folio.sources.csv import csv_scan, find_files, landing_file
 from folio.sources.feeds import Feed
 
 AUDIT_COLUMNS = ("audit_insert_ts", "audit_source_nm_txt", "audit_source_system_nm")
@@ -39,14 +43,16 @@ def drop_null_key(df: DataFrame, column: str) -> DataFrame:
     return df.where(col_of(column).isNotNull())
 
 
-def scan_feed(spark: SparkSession, feed: Feed, feed_dir: str) -> DataFrame:
-    """Delivered CSV files of one feed with the declared schema.
+def scan_feed(spark: SparkSession, feed: Feed, feed_dir: str, **options: str) -> DataFrame:
+    """Delivered CSV files of one feed, typed by the declared schema.
 
-    Adds ``_source_path`` (the file the row came from) and, with the
-    per-delivery layout, ``delivery_id``.
+    Cells are read as text and typed by :func:`typed_cells`, because the CSV
+    reader's own parser also takes such texts as ``12d`` for numbers. Adds
+    ``_source_path`` (the file the row came from) and, with the per-delivery
+    layout, ``delivery_id``.
     """
-    df = csv_scan(spark, feed_dir, feed.schema)
-    return df.withColumn("_source_path", F.col("_metadata.file_path"))
+    df = csv_scan(spark, feed_dir, feed.text_schema, **options)
+    return typed_cells(df.withColumn("_source_path", F.col("_metadata.file_path")), feed)
 
 
 def raw_rows(scanned: DataFrame, feed: Feed, manifest: DataFrame | None, keep_delivery: bool = False) -> DataFrame:
@@ -108,30 +114,48 @@ def load_feeds(spark: SparkSession, feeds: tuple[Feed, ...], feed_dirs: dict[str
     return spark.createDataFrame(out, "table_name string, rows_read bigint, rows_kept bigint")
 
 
-def typed_cells(cells: DataFrame, feed: Feed) -> DataFrame:
-    """Type delivered text cells by the declared schema, as the CSV reader does.
+def load_landing_root(spark: SparkSession, root: str, feeds: tuple[Feed, ...]) -> DataFrame:
+    """Load every file below a landing root into the feeds' raw tables, replacing their contents.
+
+    A feed's files lie below ``<root>/<feed.folder>``, each in a folder named
+    as its landing file; a repeated delivery is one more file there. A feed
+    without a folder gets an empty table. Returns ``table_name, landing_file,
+    files, rows_read, rows_kept`` for each landing file found.
+    """
+    ensure_layers(spark)
+    reports = []
+    for feed in feeds:
+        folder = f"{root.rstrip('/')}/{feed.folder}"
+        if not path_exists(spark, folder):
+            none = spark.createDataFrame([], feed.schema).withColumn("_source_path", F.lit(""))
+            publish(raw_rows(none, feed, None), "raw", feed.table, feed.comment, feed_properties(feed))
+            continue
+        rows = scan_feed(spark, feed, folder, recursiveFileLookup="true").withColumn("_source_path", landing_file(F.col("_source_path"), feed.folder))
+        publish(raw_rows(rows, feed, None), "raw", feed.table, feed.comment, feed_properties(feed))
+        counted = rows.select(F.col("_source_path").alias("landing_file"), F.lit(0).alias("file"), F.lit(1).alias("row"), col_of(feed.required_column).isNotNull().cast("int").alias("kept"))
+        found = find_files(spark, folder).select(landing_file(F.col("path"), feed.folder).alias("landing_file"), F.lit(1).alias("file"), F.lit(0).alias("row"), F.lit(0).alias("kept"))
+        sums = [F.sum(c).alias(name) for c, name in (("file", "files"), ("row", "rows_read"), ("kept", "rows_kept"))]
+        reports.append(found.union(counted).groupBy("landing_file").agg(*sums).select(F.lit(feed.table).alias("table_name"), "landing_file", "files", "rows_read", "rows_kept"))
+    if not reports:
+        return spark.createDataFrame([], "table_name string, landing_file string, files bigint, rows_read bigint, rows_kept bigint")
+    return reduce(DataFrame.union, reports)
+
+
+def typed_cell(field: StructField) -> Column:
+    """A delivered text cell as its declared type.
 
     Empty text is NULL; doubles accept decimal or exponent literals (trimmed)
     and NaN / Inf / Infinity; integers accept an optional sign and digits in
-    range and nothing else. Columns bind by name.
+    range and nothing else.
     """
-    from pyspark.sql.types import DoubleType, IntegerType, LongType
+    types = {DoubleType: lenient_double, IntegerType: strict_int, LongType: strict_long}
+    return types.get(type(field.dataType), blank_to_null)(col_of(field.name))
 
-    from folio.functions.numbers import lenient_double, strict_int, strict_long
-    from folio.functions.text import blank_to_null
 
-    out = []
-    for f in feed.schema.fields:
-        c = col_of(f.name)
-        if isinstance(f.dataType, DoubleType):
-            out.append(lenient_double(c).alias(f.name))
-        elif isinstance(f.dataType, IntegerType):
-            out.append(strict_int(c).alias(f.name))
-        elif isinstance(f.dataType, LongType):
-            out.append(strict_long(c).alias(f.name))
-        else:
-            out.append(blank_to_null(c).alias(f.name))
-    return cells.select(*out, *[x for x in ("delivery_id",) if x in cells.columns])
+def typed_cells(cells: DataFrame, feed: Feed) -> DataFrame:
+    """Type delivered text cells by the declared schema (:func:`typed_cell`). Columns bind by name."""
+    typed = [typed_cell(f).alias(f.name) for f in feed.schema.fields]
+    return cells.select(*typed, *[x for x in ("delivery_id", "_source_path") if x in cells.columns])
 
 
 def load_parquet_feed(spark: SparkSession, feed: Feed, cells: DataFrame, manifest: DataFrame) -> LoadResult:

@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.dates import parse_uk_date
@@ -42,10 +42,14 @@ TRADE_ROLES = {
 }
 
 
+def statement_date() -> Column:
+    """The date in the file name of a share-plan statement."""
+    return F.try_to_date(F.regexp_extract("landing_file", r"statement_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1), "yyyy-MM-dd")
+
+
 def latest_share_plan_statements(rows: DataFrame) -> DataFrame:
     """Rows of each customer's latest share-plan statement (by the date in its file name)."""
-    file_date = F.try_to_date(F.regexp_extract("landing_file", r"statement_([0-9]{4}-[0-9]{2}-[0-9]{2})\.csv$", 1), "yyyy-MM-dd")
-    tagged = rows.withColumn("_file_date", file_date)
+    tagged = rows.withColumn("_file_date", statement_date())
     latest = (
         tagged.select("customer_id", "delivery_id", "_file_date", "landed_ts")
         .distinct()
@@ -63,13 +67,15 @@ def latest_share_plan_statements(rows: DataFrame) -> DataFrame:
     return tagged.join(latest, "delivery_id", "left_semi").drop("_file_date")
 
 
-def statement_trades(rows: DataFrame, feed: Feed) -> DataFrame:
+def statement_trades(rows: DataFrame, feed: Feed, latest_only: bool = True) -> DataFrame:
     """One feed's statement rows in ledger shape, before name resolution.
 
-    ``rows`` carry the manifest attributes and exclude replays.
+    ``rows`` carry the manifest attributes and exclude replays. Share-plan
+    statements are snapshots, so only each customer's latest one counts
+    unless ``latest_only`` is off.
     """
     d, name, u, p, a = TRADE_ROLES[feed.name]
-    if feed.name == SHARE_PLAN.name:
+    if feed.name == SHARE_PLAN.name and latest_only:
         rows = latest_share_plan_statements(rows)
     units = clean_number(F.col(u))
     price = clean_number(F.col(p))

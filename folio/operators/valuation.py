@@ -12,8 +12,11 @@ and day for AUM) before any calendar grid is built.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
+from functools import reduce
+from operator import add
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.dates import FIRST_DAY, LAST_DAY, business_days, is_weekday
@@ -95,6 +98,82 @@ def valuation_month_end(ledger: DataFrame, quotes: DataFrame, first: dt.date = F
     )
 
 
+def place_among(day: Column, dates: Sequence[dt.date]) -> Column:
+    """The place of the first of the sorted ``dates`` on or after a day; their number where all lie before it."""
+    return reduce(add, [(day > F.lit(d)).cast("int") for d in dates])
+
+
+def _on_every_date(rows: DataFrame, keys: Sequence[str], dates: Sequence[dt.date], date_col: str) -> DataFrame:
+    """Repeat each row of a key, made on the date at ``_at``, for the dates up to its next one."""
+    following = F.lead("_at").over(Window.partitionBy(*keys).orderBy("_at"))
+    spans = rows.withColumn("_to", F.coalesce(following, F.lit(len(dates))) - 1)
+    each = spans.withColumn("_on", F.explode(F.sequence("_at", "_to")))
+    return each.withColumn(date_col, F.element_at(F.array(*map(F.lit, dates)), F.col("_on") + 1)).drop("_at", "_to", "_on")
+
+
+def positions_on(trades: DataFrame, dates: Sequence[dt.date], at: Column | None = None) -> DataFrame:
+    """Units and net invested of every position on each of some dates, from its first trade on.
+
+    ``at`` is the place in ``dates`` of the first one on which a trade counts;
+    by default that is the first on or after its trade date. Trades are summed
+    between dates before any window runs, so a position of any number of
+    trades has at most one row for each date.
+    """
+    counted = trades.where(F.col("isin").isNotNull()).withColumn("_at", place_among(F.col("trade_date"), dates) if at is None else at)
+    between = counted.where(F.col("_at") < len(dates)).groupBy(*POSITION, "_at").agg(
+        F.sum("units").alias("_units"), F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).alias("_amount")
+    )
+    upto = Window.partitionBy(*POSITION).orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    run = between.select(*POSITION, "_at", F.sum("_units").over(upto).alias("units"), F.sum("_amount").over(upto).alias("net_invested"))
+    return _on_every_date(run, POSITION, dates, "valuation_date")
+
+
+def prices_on(quotes: DataFrame, dates: Sequence[dt.date], at: Column | None = None, order: Sequence[str] = ()) -> DataFrame:
+    """Each ISIN's latest quote on or before each of some dates: ``isin, valuation_date, price, quote_date``.
+
+    Of several quotes of one day the greatest by ``order``, then the highest
+    price counts. ``at`` works as in :func:`positions_on`.
+    """
+    latest = F.struct("quote_date", *order, "price_gbp")
+    counted = quotes.withColumn("_at", place_among(F.col("quote_date"), dates) if at is None else at).where(F.col("_at") < len(dates))
+    upto = Window.partitionBy("isin").orderBy("_at").rowsBetween(Window.unboundedPreceding, 0)
+    run = counted.groupBy("isin", "_at").agg(F.max(latest).alias("_q")).withColumn("_q", F.max("_q").over(upto))
+    run = run.select("isin", "_at", F.col("_q.price_gbp").alias("price"), F.col("_q.quote_date").alias("quote_date"))
+    return _on_every_date(run, ["isin"], dates, "valuation_date")
+
+
+def valued(positions: DataFrame, prices: DataFrame) -> DataFrame:
+    """Positions at their dates' prices; without an earlier quote, price and value are NULL."""
+    value = F.col("units") * F.col("price")
+    return positions.join(prices, ["isin", "valuation_date"], "left").select(
+        *POSITION, "valuation_date", "units", "net_invested", "price",
+        F.datediff("valuation_date", "quote_date").alias("quote_age_days"), value.alias("value"), (value - F.col("net_invested")).alias("gain"),
+    )
+
+
+def valuation_on(ledger: DataFrame, quotes: DataFrame, dates: Sequence[dt.date]) -> DataFrame:
+    """Every position on each of some dates, which may be any days, at the latest price on or before it.
+
+    Meant for up to a few hundred dates; their number is bounded by the caller, not by the data.
+    """
+    dates = sorted(set(dates))
+    return valued(positions_on(ledger, dates), prices_on(quotes, dates))
+
+
+def latest_quotes(wanted: DataFrame, quotes: DataFrame) -> DataFrame:
+    """The latest quote on or before each wanted (``isin``, ``day``): adds ``price`` and ``quote_date``.
+
+    Wanted days and quotes form one sequence for each ISIN, no longer than the
+    calendar allows.
+    """
+    asked = wanted.select("isin", "day").where("isin is not null and day is not null").distinct().withColumn("_asked", F.lit(1))
+    known = quotes.select("isin", F.col("quote_date").alias("day"), F.lit(0).alias("_asked"), F.struct("price_gbp", "quote_date").alias("_q"))
+    upto = Window.partitionBy("isin").orderBy("day", "_asked").rowsBetween(Window.unboundedPreceding, 0)
+    found = asked.unionByName(known, allowMissingColumns=True).withColumn("_q", F.last("_q", ignorenulls=True).over(upto))
+    found = found.where("_asked = 1").select("isin", "day", F.col("_q.price_gbp").alias("price"), F.col("_q.quote_date").alias("quote_date"))
+    return wanted.join(found, ["isin", "day"], "left")
+
+
 def account_value_monthly(valuation: DataFrame) -> DataFrame:
     return valuation.groupBy("kind", "customer_id", "valuation_date").agg(
         F.coalesce(F.sum("value"), F.lit(0.0)).alias("value"),

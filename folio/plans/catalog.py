@@ -1,9 +1,9 @@
 """Layer namespaces and table publishing.
 
 Three databases hold the warehouse layers. Tables are Parquet tables stored
-under their database's location; a refresh replaces a table's contents
-(overwrite), re-applies its comment and properties, and registers it in the
-session catalog so ``spark.table("<layer db>.<name>")`` works.
+under their database's location; a refresh writes a table's new contents
+beside the old ones, then points the table in the session catalog at them and
+re-applies its comment and properties.
 """
 
 from __future__ import annotations
@@ -40,43 +40,45 @@ def table_location(spark: SparkSession, layer: str, name: str) -> str:
     return f"{db_loc}/{name}"
 
 
-def publish(
-    df: DataFrame,
-    layer: str,
-    name: str,
-    comment: str | None = None,
-    properties: dict[str, str] | None = None,
-    partition_by: list[str] | None = None,
-) -> DataFrame:
+def current_location(spark: SparkSession, layer: str, name: str) -> str | None:
+    """Where the files of a registered table lie; None where there is no such table."""
+    fqn = qualified(layer, name)
+    if not spark.catalog.tableExists(fqn):
+        return None
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {fqn}").where("col_name = 'Location'").first()["data_type"].rstrip("/")
+
+
+def set_properties(spark: SparkSession, layer: str, name: str, properties: dict[str, str]) -> None:
+    pairs = ", ".join(f"{_sql_str(k)} = {_sql_str(v)}" for k, v in properties.items())
+    spark.sql(f"ALTER TABLE {qualified(layer, name)} SET TBLPROPERTIES ({pairs})")
+
+
+def publish(df: DataFrame, layer: str, name: str, comment: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
     """Write ``df`` as table ``name`` of ``layer``, replacing its contents.
 
+    A table has two folders. The new contents go to the one not in use, and
+    the table is switched to it once they are complete, so a failed write
+    leaves the old table as it was, and a job may read the table it replaces.
+
     Returns the table as stored, so callers read back what was committed
     rather than recomputing the plan.
     """
     spark = df.sparkSession
-    loc = table_location(spark, layer, name)
-    fqn = qualified(layer, name)
-    writer = df.write.mode("overwrite").format("parquet").option("path", loc)
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.saveAsTable(fqn)
-    props = dict(properties or {})
-    if comment:
-        props["comment"] = comment
-    if props:
-        kv = ", ".join(f"{_sql_str(k)} = {_sql_str(v)}" for k, v in props.items())
-        spark.sql(f"ALTER TABLE {fqn} SET TBLPROPERTIES ({kv})")
-    return spark.table(fqn)
+    location = table_location(spark, layer, name)
+    used = current_location(spark, layer, name) or ""
+    target = f"{location}/{'b' if used.endswith(f'/{name}/a') else 'a'}"
+    df.write.mode("overwrite").parquet(target)
+    return register(spark, layer, name, target, comment, properties)
 
 
-def register(spark: SparkSession, layer: str, name: str, path: str, comment: str | None = None) -> DataFrame:
+def register(spark: SparkSession, layer: str, name: str, path: str, comment: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
     """Point catalog table ``name`` of ``layer`` at Parquet files already written at ``path``."""
     ensure_layers(spark)
     fqn = qualified(layer, name)
     spark.sql(f"DROP TABLE IF EXISTS {fqn}")
     spark.sql(f"CREATE TABLE {fqn} USING parquet LOCATION {_sql_str(path)}")
-    if comment:
-        spark.sql(f"ALTER TABLE {fqn} SET TBLPROPERTIES ('comment' = {_sql_str(comment)})")
+    if properties := (properties or {}) | ({"comment": comment} if comment else {}):
+        set_properties(spark, layer, name, properties)
     return spark.table(fqn)
 
 

@@ -94,8 +94,8 @@ def valuation_of(lz: Landing) -> DataFrame:
 
 
 def valuation_at(lz: Landing, day: dt.date) -> DataFrame:
-    """Every position at one date only."""
-    return val.valuation_month_end(ledger_of(lz), daily_quotes(lz), day, day)
+    """Every position at one date only, which may be any day."""
+    return val.valuation_on(ledger_of(lz), daily_quotes(lz), [day])
 
 
 def account_values_of(lz: Landing) -> DataFrame:

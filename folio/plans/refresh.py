@@ -3,7 +3,9 @@
 Each step writes one table and then records (layer, table, rows) in the
 run's log. A restarted run skips logged steps and redoes the step that was
 interrupted (its table is replaced, so nothing is duplicated); rerunning a
-finished run changes nothing. Later layers read the tables written by
+finished run changes nothing. Tables carry the key of the run that wrote them:
+one that another landing root or job has replaced since, or that this catalog
+doesn't know, is written again. Later layers read the tables written by
 earlier steps, so every step starts from materialised input with a short
 lineage.
 """
@@ -22,7 +24,7 @@ from folio.operators import ledger as led
 from folio.operators import quotes as qts
 from folio.operators import valuation as val
 from folio.operators.ingest import load_parquet_feed
-from folio.plans.catalog import LAYERS, ensure_layers, publish, qualified, register, table_location
+from folio.plans.catalog import ensure_layers, publish, qualified, set_properties, table_location
 from folio.plans.state import CommitLog, scope_key
 from folio.sources.feeds import (
     ASSET_QUOTATIONS,
@@ -40,6 +42,18 @@ from folio.sources.landing import Landing
 RUN_LOG_SCHEMA = "step bigint, layer string, table_name string, rows bigint"
 
 
+#: Table property that names the run which wrote the table.
+WRITER = "refresh_run"
+
+
+def _writer(spark: SparkSession, layer: str, name: str) -> str | None:
+    fqn = qualified(layer, name)
+    if not spark.catalog.tableExists(fqn):
+        return None
+    found = spark.sql(f"SHOW TBLPROPERTIES {fqn}").where(F.col("key") == WRITER).first()
+    return found and found["value"]
+
+
 def _steps(spark: SparkSession, lz: Landing) -> list[tuple[str, str, Callable[[], DataFrame]]]:
     manifest = lz.manifest()
     steps: list[tuple[str, str, Callable[[], DataFrame]]] = []
@@ -103,21 +117,18 @@ def refresh_all_layers(spark: SparkSession, root: str, scale: str | None = None,
     found = lz.manifest().agg(F.count(F.lit(1)), content).first()
     run = f"{scope_key(root)}-{scope_key(f'{scale}|{found[0]}|{found[1]}')}"
     log = CommitLog(spark, f"{table_location(spark, 'refined', '_refresh_runs')}/{run}", RUN_LOG_SCHEMA)
-    done = {r["table_name"] for r in log.entries().select("table_name").collect()}
+    logged = {r["table_name"] for r in log.entries().select("table_name").collect()}
     ran = 0
     for i, (layer, name, fn) in enumerate(_steps(spark, lz)):
-        if name in done:
+        if name in logged and _writer(spark, layer, name) == run:
             continue
         if stop_after is not None and ran >= stop_after:
             break
         rows = fn().count()
+        set_properties(spark, layer, name, {WRITER: run})
         log.append(spark.createDataFrame([(i, layer, name, rows)], RUN_LOG_SCHEMA))
         ran += 1
     entries = log.entries()
-    # A run resumed in a new session re-registers the tables its earlier steps wrote.
-    for r in entries.select("layer", "table_name").distinct().collect():
-        if not spark.catalog.tableExists(f"{LAYERS[r.layer][0]}.{r.table_name}"):
-            register(spark, r.layer, r.table_name, table_location(spark, r.layer, r.table_name))
     return entries.groupBy("table_name").agg(F.max_by("layer", "step").alias("layer"), F.max_by("rows", "step").alias("rows")).select(
         "layer", "table_name", "rows"
     )

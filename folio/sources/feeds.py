@@ -22,6 +22,7 @@ class Feed:
     system: str
     comment: str
     kind: str = ""  # account kind for statement feeds ('isa', 'pension', ...)
+    folder: str = ""  # where the feed's files lie under a landing root
 
     @property
     def table(self) -> str:
@@ -35,6 +36,11 @@ class Feed:
     def columns(self) -> list[str]:
         return [f.name for f in self.schema.fields]
 
+    @property
+    def text_schema(self) -> StructType:
+        """All declared columns as text, for readers that type cells themselves."""
+        return StructType([StructField(f.name, StringType(), True) for f in self.schema.fields])
+
     def file_name(self) -> str:
         return f"{self.name}.csv"
 
@@ -50,6 +56,7 @@ ASSET_QUOTATIONS = Feed(
     _schema(("quote_date_dt", S), ("isin", S), ("asset_price_GBP_amt", D)),
     "LOCAL",
     "Daily closing price per ISIN from the market data vendor",
+    folder="landing/market/quotes",
 )
 DIM_ASSET = Feed(
     "dim_asset",
@@ -59,6 +66,7 @@ DIM_ASSET = Feed(
     ),
     "LOCAL",
     "Asset master snapshots: names, market, class, type and currency",
+    folder="landing/reference/assets",
 )
 DIM_COMPANY = Feed(
     "dim_company",
@@ -68,18 +76,21 @@ DIM_COMPANY = Feed(
     ),
     "LOCAL",
     "Fund manager register",
+    folder="landing/reference/companies",
 )
 DIM_WRAPPER = Feed(
     "dim_wrapper",
     _schema(("wrapper_key", S), ("wrapper_name_txt", S), ("wrapper_type_cd", S), ("wrapper_subtype_cd", S), ("tax_regime_uk_cd", S)),
     "LOCAL",
     "Tax wrapper codes",
+    folder="landing/reference/wrappers",
 )
 DIM_CUSTOMER = Feed(
     "dim_customer",
     _schema(("customer_id", L), ("customer_nm", S), ("country_cd", S), ("segment_nm", S)),
     "LOCAL",
     "Portfolio owners",
+    folder="landing/reference/customers",
 )
 SHARE_PLAN = Feed(
     "share_plan_statement",
@@ -92,6 +103,7 @@ SHARE_PLAN = Feed(
     "EQUATEPLUS",
     "Share-plan allocation statement snapshots",
     kind="share_plan",
+    folder="landing/statements/share_plan",
 )
 FUND_PLATFORM = Feed(
     "fund_platform_statement",
@@ -102,14 +114,15 @@ FUND_PLATFORM = Feed(
     "ONEVIEW",
     "Fund platform trades and switches",
     kind="platform",
+    folder="landing/statements/fund_platform",
 )
 _CASH = (("Date", S), ("Details", S), ("Amount", D), ("Balance", D))
 _TRADES = (("Date", S), ("InvestmentName", S), ("TransactionDetails", S), ("Quantity", D), ("Price", D), ("Cost", D))
-ISA_CASH = Feed("isa_cash_statement", _schema(*_CASH), "VANGUARD", "ISA cash movements", kind="isa")
-ISA_TRANSACTIONS = Feed("isa_transactions_statement", _schema(*_TRADES), "VANGUARD", "ISA trades", kind="isa")
-PENSION_CASH = Feed("pension_cash_statement", _schema(*_CASH), "VANGUARD", "Pension cash movements", kind="pension")
+ISA_CASH = Feed("isa_cash_statement", _schema(*_CASH), "VANGUARD", "ISA cash movements", kind="isa", folder="landing/statements/isa_cash")
+ISA_TRANSACTIONS = Feed("isa_transactions_statement", _schema(*_TRADES), "VANGUARD", "ISA trades", kind="isa", folder="landing/statements/isa_transactions")
+PENSION_CASH = Feed("pension_cash_statement", _schema(*_CASH), "VANGUARD", "Pension cash movements", kind="pension", folder="landing/statements/pension_cash")
 PENSION_TRANSACTIONS = Feed(
-    "pension_transactions_statement", _schema(*_TRADES), "VANGUARD", "Pension trades", kind="pension"
+    "pension_transactions_statement", _schema(*_TRADES), "VANGUARD", "Pension trades", kind="pension", folder="landing/statements/pension_transactions"
 )
 
 # Every declared feed, in load order: market data, dimensions, statements.

@@ -81,7 +81,7 @@ def _close(a, b, rel=1e-6, abs_=1e-6):
     return a == b or str(a) == str(b)
 
 
-def compare(spark_rows: list, columns: list[str], duck: pd.DataFrame) -> list[str]:
+def compare(spark_rows: list, columns: list[str], duck: pd.DataFrame, abs_: float = 1e-6) -> list[str]:
     """Return a list of differences (empty when the row multisets agree)."""
     problems = []
     dcols = list(duck.columns)
@@ -98,7 +98,7 @@ def compare(spark_rows: list, columns: list[str], duck: pd.DataFrame) -> list[st
     d_sorted = sorted(d, key=lambda r: _key(r, float_cols))
     bad = 0
     for a, b in zip(s_sorted, d_sorted):
-        if not all(_close(x, y) for x, y in zip(a, b)):
+        if not all(_close(x, y, abs_=abs_) for x, y in zip(a, b)):
             bad += 1
             if bad <= 3:
                 problems.append(f"row differs:\n  spark ={a}\n  duckdb={b}")

@@ -23,13 +23,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: list[str], how: str
         j = j.select(*[F.coalesce(left[k], F.col(tmp[k])).alias(k) for k in keys], *[c for c in j.columns if c not in keys and c not in tmp.values()])
         return j
     return j.drop(*tmp.values())
-
-
-def cluster_by(df: DataFrame, keys: list[str]) -> DataFrame:
-    """Hash-partition rows by ``keys`` once, so that a following aggregate on ``keys`` plus finer
-    columns and a window partitioned by ``keys`` both reuse this partitioning (one shuffle, not two).
-
-    Use it where the finer aggregate reduces little (a few rows per key and day), so giving up
-    map-side combining costs less than the second shuffle.
-    """
-    return df.repartition(*keys)

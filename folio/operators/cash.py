@@ -1,8 +1,8 @@
 """Cash statements: curated cash ledger, reconciliation, balances and flows.
 
-Cash accounts are (kind, customer_id). Every aggregate here is keyed by the
-account, so the shuffle spreads accounts over partitions; running balances
-are windows partitioned by account and ordered by day.
+Cash accounts are (kind, customer_id). Rows are summed by account and day in
+every task before they are shuffled; running balances are windows over these
+sums, partitioned by account, so an account has at most one row for each day.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from folio.functions.dates import LAST_DAY, parse_uk_date, uk_tax_year
-from folio.functions.joins import cluster_by
 from folio.functions.numbers import clean_number
 from folio.functions.text import trim_ws
 from folio.sources.feeds import Feed
@@ -58,7 +57,7 @@ def union_ledgers(parts: list[DataFrame]) -> DataFrame:
 
 def daily_reconciliation(ledger: DataFrame) -> DataFrame:
     """Per account and day: day amount, running balance, stated balances and whether one matches."""
-    daily = cluster_by(ledger, ["kind", "customer_id"]).groupBy("kind", "customer_id", "day").agg(
+    daily = ledger.groupBy("kind", "customer_id", "day").agg(
         F.count(F.lit(1)).alias("movements"),
         F.sum("amount").alias("day_amount"),
         F.array_sort(F.collect_set("stated_balance")).alias("stated_balances"),

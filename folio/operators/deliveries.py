@@ -151,11 +151,22 @@ def rule_failures(rows: DataFrame, feed: Feed, date_col: str, number_cols: list[
 
 
 def quality_trend(failures: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Each delivery's failure rate per rule and its change from the delivery of the feed before it.
+
+    Deliveries are compared within the month they landed in; a month's first
+    one takes the last rate of the latest month before. So no task holds all
+    deliveries of a feed, only those of a month, or one row for each month.
+    """
     j = failures.join(manifest.select("delivery_id", "landed_ts"), "delivery_id", "left")
-    j = j.withColumn("failure_rate", F.try_divide(F.col("rows_failed").cast("double"), F.col("rows_seen")))
-    w = Window.partitionBy("feed_nm", "rule").orderBy(*ARRIVAL_ORDER)
+    rate = F.try_divide(F.col("rows_failed").cast("double"), F.col("rows_seen"))
+    j = j.withColumns({"failure_rate": rate, "_month": F.trunc("landed_ts", "month")})
+    months = j.groupBy("feed_nm", "rule", "_month").agg(F.max_by(F.struct("failure_rate"), F.struct(*ARRIVAL_ORDER)).alias("_last"))
+    earlier = months.select("feed_nm", "rule", "_month", F.lag("_last").over(Window.partitionBy("feed_nm", "rule").orderBy("_month")).alias("_earlier"))
+    within = Window.partitionBy("feed_nm", "rule", "_month").orderBy(*ARRIVAL_ORDER)
+    j = join_null_safe(j.withColumn("_before", F.lag(F.struct("failure_rate")).over(within)), earlier, ["feed_nm", "rule", "_month"])
+    before = F.when(F.col("_before").isNotNull(), F.col("_before.failure_rate")).otherwise(F.col("_earlier.failure_rate"))
     return j.select(
         "delivery_id", "feed_nm", "rule", "landed_ts",
         F.col("rows_seen").cast("bigint").alias("rows_seen"), F.col("rows_failed").cast("bigint").alias("rows_failed"),
-        "failure_rate", (F.col("failure_rate") - F.lag("failure_rate").over(w)).alias("rate_change"),
+        "failure_rate", (F.col("failure_rate") - before).alias("rate_change"),
     )

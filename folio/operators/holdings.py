@@ -1,8 +1,8 @@
 """Positions from the trade ledger: daily and current holdings, average-cost gains.
 
-A position is (kind, customer_id, isin). Windows are partitioned by the
-position, whose size is bounded by that account's trading days, never by
-the size of the data set.
+A position is (kind, customer_id, isin). Trades are summed by position and day
+in every task before they are shuffled, and windows run over these sums. So a
+position of any number of trades has at most one row for each day.
 """
 
 from __future__ import annotations
@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from folio.functions.joins import cluster_by
-
 POSITION = ("kind", "customer_id", "isin")
 
 
@@ -21,7 +19,7 @@ def priced_trades(ledger: DataFrame) -> DataFrame:
 
 def holdings_daily(ledger: DataFrame) -> DataFrame:
     """Day sums and running units / net invested per position and trade date."""
-    day = cluster_by(priced_trades(ledger), list(POSITION)).groupBy(*POSITION, "trade_date").agg(
+    day = priced_trades(ledger).groupBy(*POSITION, "trade_date").agg(
         F.sum("units").alias("day_units"),
         F.sum(F.coalesce(F.col("amount"), F.lit(0.0))).alias("day_amount"),
     )
@@ -41,7 +39,7 @@ def holdings_current(ledger: DataFrame) -> DataFrame:
 
 def _daily_events(ledger: DataFrame) -> DataFrame:
     """Per position and date: purchase units/amount and sale units/amount (sales summed)."""
-    t = cluster_by(ledger.where(F.col("isin").isNotNull() & F.col("amount").isNotNull()), list(POSITION))
+    t = ledger.where(F.col("isin").isNotNull() & F.col("amount").isNotNull())
     buy, sell = F.col("units") > 0, F.col("units") < 0
     return t.groupBy(*POSITION, "trade_date").agg(
         F.coalesce(F.sum(F.when(buy, F.col("units"))), F.lit(0.0)).alias("buy_units"),

@@ -71,12 +71,15 @@ def publish(df: DataFrame, layer: str, name: str, comment: str | None = None, pr
     return register(spark, layer, name, target, comment, properties)
 
 
-def register(spark: SparkSession, layer: str, name: str, path: str, comment: str | None = None, properties: dict[str, str] | None = None) -> DataFrame:
-    """Point catalog table ``name`` of ``layer`` at Parquet files already written at ``path``."""
+def register(spark: SparkSession, layer: str, name: str, path: str, comment: str | None = None, properties: dict[str, str] | None = None, columns: str = "") -> DataFrame:
+    """Point catalog table ``name`` of ``layer`` at the Parquet files at ``path``.
+
+    ``columns`` declares the columns where no file may be there yet.
+    """
     ensure_layers(spark)
     fqn = qualified(layer, name)
     spark.sql(f"DROP TABLE IF EXISTS {fqn}")
-    spark.sql(f"CREATE TABLE {fqn} USING parquet LOCATION {_sql_str(path)}")
+    spark.sql(f"CREATE TABLE {fqn} {f'({columns})' if columns else ''} USING parquet LOCATION {_sql_str(path)}")
     if properties := (properties or {}) | ({"comment": comment} if comment else {}):
         set_properties(spark, layer, name, properties)
     return spark.table(fqn)

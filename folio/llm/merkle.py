@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from folio.llm.frames import stored
+from folio.llm.frames import new_folder, remove_folder, stored
 
 #: Levels of up to so many nodes (under 10 MB with their proofs) are copied to every executor, larger ones are shuffled.
 SMALL_LEVEL = 2_000
@@ -109,14 +109,25 @@ def _climb(nodes: DataFrame, total: int, trees: int, largest: int, fanout: int)
 def _descend(levels: list[tuple[DataFrame, int]], roots: DataFrame, trees: int, fanout: int) -> DataFrame:
     """Every leaf's proof: ``tree, place, subroot, proof``. ``roots`` has each tree's height and the proof of its root."""
     top = lambda height: roots.where(F.col("height") == height).select("tree", F.lit(0).cast("long").alias("place"), "subroot", "proof")
-    above, many = top(len(levels)), trees
+    spark, above, many, read = roots.sparkSession, top(len(levels)), trees, None
     for height in range(len(levels) - 1, -1, -1):
         level, total = levels[height]
         parents = above.select(F.col("tree").alias("tree_of"), F.col("place").alias("parent"), "subroot", "proof")
         parents = F.broadcast(parents) if many <= SMALL_LEVEL else parents
         lower = level.join(parents, (F.col("tree") == F.col("tree_of")) & (F.floor(F.col("place") / fanout) == F.col("parent")))
         proof = F.concat(F.array("run"), F.col("proof")).alias("proof")
-        above, many = stored(lower.select("tree", "place", "subroot", proof).union(top(height)).coalesce(1 + total // NODES_PER_TASK)), total + trees
+        lower = lower.select("tree", "place", "subroot", proof).union(top(height)).coalesce(1 + total // NODES_PER_TASK)
+        many = total + trees
+        if height == 0:
+            above = stored(lower)
+        else:
+            # A checkpoint would hand on what Spark inferred from the join, and planning slows down with each level.
+            written = new_folder(spark, "proofs")
+            lower.write.parquet(written)
+            above = spark.read.parquet(written)
+        if read:
+            remove_folder(spark, read)
+        read = written if height else None
     return above
 
 

@@ -7,6 +7,7 @@ import os
 import re
 import sys
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +38,7 @@ class TokenAligner:
     about ``most_pieces`` pieces are remembered.
     """
 
-    def __init__(self, path_a: str, path_b: str, most_pieces: int = 300_000) -> None:
+    def __init__(self, path_a: str, path_b: str, most_pieces: int = 600_000) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from sentencepiece import SentencePieceProcessor
         from tokenizers import Tokenizer
@@ -76,15 +77,16 @@ class TokenAligner:
         first = self.a.encode_batch(group, add_special_tokens=False)
         second = self.b.encode([t[1:] for t in group], return_type="proto", num_threads=1)
         for text, encoding, found in zip(group, first, second, strict=True):
-            raw, a, b = text.encode(), encoding.ids, [t.id for t in found.pieces]
+            tokens = list(found.pieces)
+            raw, a, b = text.encode(), encoding.ids, [t.id for t in tokens]
             if b"".join([self.bytes_a[i] for i in a]) != raw or b"".join([self.bytes_b[i] for i in b]) != raw:
                 yield None
                 continue
             at_byte = np.flatnonzero((np.frombuffer(raw + b"a", np.uint8) & 0xC0) != 0x80)
-            covers = np.array(encoding.offsets, np.int64).reshape(-1, 2)
+            covers = np.fromiter(chain.from_iterable(encoding.offsets), np.int64, 2 * len(a)).reshape(-1, 2)
             shares = np.append(covers[1:, 0] < covers[:-1, 1], False)[: len(a)]
             ends_a = np.where(shares, np.cumsum(self.sizes_a[a]), at_byte[covers[:, 1]])
-            ends_b = np.where(self.is_byte[b], np.cumsum(self.sizes_b[b]), np.array([t.end for t in found.pieces], np.int64) + 1)
+            ends_b = np.where(self.is_byte[b], np.cumsum(self.sizes_b[b]), np.array([t.end for t in tokens], np.int64) + 1)
             yield np.array(a, np.int64), ends_a, np.array(b, np.int64), ends_b
 
     def _learn(self, pieces: list[str]) -> None:

@@ -11,8 +11,11 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-#: A word with the white space before it, or white space at the end.
-_PIECE = re.compile(rb"[\x20\x09-\x0D]*[^\x20\x09-\x0D]+|[\x20\x09-\x0D]+")
+#: Kinds of bytes: white space is 1, letters and digits 2, other signs 3, parts of longer characters 0.
+_KIND = np.zeros(256, np.uint8)
+_KIND[33:127] = 3
+_KIND[[32, *range(9, 14)]] = 1
+_KIND[[i for i in range(128) if chr(i).isalnum()]] = 2
 _OTHER_SPACE = re.compile("[\x85\xa0  -     　]")
 
 
@@ -27,10 +30,10 @@ class _Numbers(dict):
 class PieceEncoder:
     """A ``tokenizers`` file with a bounded memory of pieces already encoded.
 
-    Both kinds of vocabulary split a text before white space, so a text's ids
-    are those of its pieces (a word and the white space before it), joined.
-    Texts with white space outside ASCII are encoded whole, as that may join
-    the space before it.
+    Both kinds of vocabulary split a text before white space, and before a
+    sign that follows a letter or digit, so a text's ids are those of its
+    pieces, joined. Texts with white space outside ASCII are encoded whole,
+    as that may join the space before it.
     """
 
     def __init__(self, path: str, most_pieces: int = 600_000) -> None:
@@ -38,54 +41,95 @@ class PieceEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.mark_id, mark = max(self.tokenizer.get_added_tokens_decoder().items())
-        self.mark = mark.content
+        added = {i: token.content for i, token in self.tokenizer.get_added_tokens_decoder().items()}
+        self.special = [content.encode() for content in added.values()]
+        self.marks = [(*max(added.items()), re.compile("(?s).*"))]
+        # A line end or a digit with an id of its own parts plain words at less cost than a special token.
+        for sign in "\n0":
+            if len(ids := self.tokenizer.encode(sign, add_special_tokens=False).ids) == 1:
+                self.marks.insert(0, (ids[0], sign, re.compile(rf" ?[^\s{sign}]+")))
+                break
         self.most_pieces = most_pieces
         self.known = _Numbers()
-        self.uses = np.zeros(0, np.int64)
-        self.bounds = np.zeros(1, np.int64)
+        self.uses, self.begin, self.sizes = np.zeros((3, 0), np.int64)
         self.pool = np.zeros(0, np.uint32)
 
     def _forget(self) -> None:
         """Keep the more used half of the pieces."""
         keep = self.uses > np.median(self.uses)
         self.known = _Numbers((p, i) for i, p in enumerate(p for p, k in zip(self.known, keep.tolist(), strict=True) if k))
-        sizes = np.diff(self.bounds)
-        self.pool = self.pool[np.repeat(keep, sizes)]
-        self.bounds = np.concatenate([[0], np.cumsum(sizes[keep])])
-        self.uses = self.uses[keep] // 2
+        self.pool = self._ids(np.flatnonzero(keep))
+        self.uses, self.sizes = self.uses[keep] // 2, self.sizes[keep]
+        self.begin = np.cumsum(self.sizes) - self.sizes
+
+    def _ids(self, at: np.ndarray) -> np.ndarray:
+        """Ids of the pieces with these numbers, in a row."""
+        sizes = self.sizes[at]
+        skip = self.begin[at] - np.cumsum(sizes) + sizes
+        return self.pool[np.repeat(skip, sizes) + np.arange(sizes.sum())]
 
     def _learn(self, pieces: list[str]) -> None:
-        """Encode pieces many at a time, held apart by a special token that no text joins with."""
-        groups = []
-        for at in range(0, len(pieces), 500):
-            group = pieces[at : at + 500]
-            joined = np.array(self.tokenizer.encode_batch_fast(["".join(p + self.mark for p in group)], add_special_tokens=False)[0].ids, np.uint32)
-            marks = np.flatnonzero(joined == self.mark_id)
-            if len(marks) == len(group):
-                groups.append((np.delete(joined, marks), np.diff(marks, prepend=-1) - 1))
-            else:
-                ids = [self.tokenizer.encode(p, add_special_tokens=False).ids for p in group]
-                groups.append((np.array([i for x in ids for i in x], np.uint32), np.array([len(x) for x in ids])))
+        """Encode new pieces many at a time, held apart by a sign or special token that they don't join with."""
+        begin, sizes = np.zeros((2, len(pieces)), np.int64)
+        pool, n, left = [self.pool], len(self.pool), range(len(pieces))
+
+        def add(group: list[int], ids: np.ndarray, ends: np.ndarray, gap: int) -> None:
+            nonlocal n
+            sizes[group] = np.diff(ends, prepend=-gap) - gap
+            begin[group] = n + ends - sizes[group]
+            pool.append(ids)
+            n += len(ids)
+
+        for mark_id, mark, fits in self.marks:
+            plain = [i for i in left if fits.fullmatch(pieces[i])]
+            others = [i for i in left if not fits.fullmatch(pieces[i])]
+            for at in range(0, len(plain), 50):
+                group = plain[at : at + 50]
+                text = "".join([pieces[i] + mark for i in group])
+                ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, np.uint32)
+                ends = np.flatnonzero(ids == mark_id)
+                if len(ends) == len(group):
+                    add(group, ids, ends, 1)
+                else:
+                    others += group
+            left = others
+        for i in left:
+            ids = np.array(self.tokenizer.encode(pieces[i], add_special_tokens=False).ids, np.uint32)
+            add([i], ids, np.array([len(ids)]), 0)
+        self.pool = np.concatenate(pool)
         self.uses = np.concatenate([self.uses, np.zeros(len(pieces), np.int64)])
-        self.bounds = np.concatenate([self.bounds, self.bounds[-1] + np.cumsum(np.concatenate([sizes for _, sizes in groups]), dtype=np.int64)])
-        self.pool = np.concatenate([self.pool, *(ids for ids, _ in groups)])
+        self.begin, self.sizes = np.concatenate([self.begin, begin]), np.concatenate([self.sizes, sizes])
+
+    def _split(self, texts: list[str]) -> tuple[pa.Array, np.ndarray]:
+        """The pieces of all texts in a row, and how many belong to each text."""
+        raw = [t.encode() for t in texts]
+        data, bounds = b"".join(raw), np.cumsum([0, *map(len, raw)])
+        kind = _KIND[np.frombuffer(data, np.uint8)]
+        first = np.zeros(len(data) + 1, bool)
+        first[1:-1] = (kind[1:] == 1) & (kind[:-1] != 1)
+        if not any(special in data for special in self.special):
+            first[1:-1] |= (kind[1:] == 3) & (kind[:-1] == 2)
+        for i, t in enumerate(texts):
+            if not t.isascii() and _OTHER_SPACE.search(t):
+                first[bounds[i] : bounds[i + 1]] = False
+        first[bounds] = True
+        at = np.flatnonzero(first)
+        pieces = pa.Array.from_buffers(pa.large_binary(), len(at) - 1, [None, pa.py_buffer(at.astype(np.int64)), pa.py_buffer(data)])
+        return pieces, np.diff(np.searchsorted(at, bounds))
 
     def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and how many belong to each text."""
         if len(self.known) > self.most_pieces:
             self._forget()
-        split = [_PIECE.findall(t.encode()) if t.isascii() or not _OTHER_SPACE.search(t) else [t.encode()] for t in texts]
-        pieces = [p for s in split for p in s]
-        at = np.fromiter(map(self.known.__getitem__, pieces), np.int64, len(pieces))
+        pieces, counts = self._split(texts)
+        distinct = pieces.dictionary_encode()
+        numbers = np.fromiter(map(self.known.__getitem__, distinct.dictionary.to_pylist()), np.int64, len(distinct.dictionary))
         if new := len(self.known) - len(self.uses):
             self._learn([p.decode() for p in islice(reversed(self.known), new)][::-1])
+        at = numbers[distinct.indices.to_numpy()]
         self.uses += np.bincount(at, minlength=len(self.uses))
-        begin, sizes = self.bounds[at], self.bounds[at + 1] - self.bounds[at]
-        ends = np.cumsum(sizes)
-        ids = self.pool[np.repeat(begin - (ends - sizes), sizes) + np.arange(ends[-1] if len(ends) else 0)]
-        upto = np.concatenate([[0], ends])[np.cumsum([0, *map(len, split)])]
-        return ids, np.diff(upto)
+        upto = np.concatenate([[0], np.cumsum(self.sizes[at])])[np.cumsum([0, *counts])]
+        return self._ids(at), np.diff(upto)
 
 
 def encoder(path: str) -> PieceEncoder:

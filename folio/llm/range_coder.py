@@ -97,6 +97,8 @@ class _Model:
     def _refresh(self) -> None:
         upto = np.concatenate([[0], np.cumsum(self.counts)])
         self.upto = np.arange(self.vocabulary + 1) + upto * ((1 << _ID_BITS) - self.vocabulary) // upto[-1]
+        #: The id at every 64th place, found when first asked for.
+        self.marks = None
         weights = self.right * ((1 << _WEIGHT_BITS) - 2) // self.right.sum(axis=1, keepdims=True)
         self.rest = (1 << _WEIGHT_BITS) - weights[:, 0] - weights[:, 1]
         self.shares = np.ascontiguousarray(weights[:, :2].T << _ID_BITS)
@@ -123,7 +125,13 @@ class _Model:
         """The ids whose shares hold the places: extra shares, which come first in their id's, are taken out."""
         place = place - np.clip(place - rest * self.upto[one] - share_two * (two < one), 0, share_one)
         place -= np.clip(place - rest * self.upto[two], 0, share_two)
-        return np.searchsorted(self.upto, place // rest, "right") - 1
+        place //= rest
+        if self.marks is None:
+            self.marks = np.searchsorted(self.upto, np.arange(0, (1 << _ID_BITS) + 64, 64), "right") - 1
+        ids = self.marks[place >> 6]
+        unsure = np.flatnonzero(ids != self.marks[(place >> 6) + 1])
+        ids[unsure] = np.searchsorted(self.upto, place[unsure], "right") - 1
+        return ids
 
     def learn(self, before: np.ndarray, last: np.ndarray, ids: np.ndarray, two: np.ndarray, one: np.ndarray, record: np.ndarray) -> None:
         which = np.where(ids == two, 0, np.where(ids == one, 1, 2))

@@ -29,7 +29,7 @@ def _block_writer(path: str, end_id: int):
         def flush() -> pa.RecordBatch:
             nonlocal block, held
             doc_ids, sizes, ids = (np.concatenate(x) for x in zip(*held, strict=True))
-            data = encode_ids(ids, max(encoder(path).tokenizer.get_vocab_size(), end_id + 1), 8192)
+            data = encode_ids(ids, max(encoder(path).tokenizer.get_vocab_size(), end_id + 1))
             columns = [pa.array([task]), pa.array([block]), pa.array([len(ids)]), pa.array([doc_ids]), pa.array([sizes]), pa.array([data])]
             block, held = block + 1, []
             return pa.RecordBatch.from_arrays(columns, names=["file", "block", "n_ids", "doc_ids", "sizes", "ids"])

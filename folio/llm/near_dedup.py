@@ -188,6 +188,27 @@ def _linked_in_group(least: float):
     return link
 
 
+def _blocks(places: DataFrame) -> DataFrame:
+    """Groups of places in which each two texts of one band, but of different classes, meet.
+
+    ``places`` has ``band, doc_id, class_id, n`` (texts in the band). Those
+    outside the band's largest class are dealt into blocks (``low``), and so
+    are all (``high``); each of the first blocks meets each of the others.
+    The largest class is never compared with itself beyond a block, so a few
+    outsiders among many copies cost no more than one pass over the band.
+    """
+    classes = places.groupBy("band", "class_id").agg(F.count(F.lit(1)).alias("size"))
+    largest = classes.groupBy("band").agg(F.max(F.struct("size", "class_id")).alias("most"))
+    dealt = places.join(largest, "band").withColumns(
+        {"lows": F.ceil((F.col("n") - F.col("most.size")) / BLOCK).cast("int"), "highs": F.ceil(F.col("n") / BLOCK).cast("int")}
+    )
+    own = lambda blocks: F.pmod(F.xxhash64("doc_id"), F.col(blocks)).cast("int")
+    each = lambda blocks: F.explode(F.sequence(F.lit(0), F.col(blocks) - 1))
+    outside = dealt.where(F.col("class_id") != F.col("most.class_id"))
+    met = outside.select("band", "doc_id", "class_id", own("lows").alias("low"), each("highs").alias("high"))
+    return met.union(dealt.select("band", "doc_id", "class_id", each("lows").alias("low"), own("highs").alias("high"))).distinct()
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Classes of texts linked by an overlap of at least ``least``.
 
@@ -198,8 +219,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
     which is the original where the others are copies of it, so that a group
     of copies costs one comparison for each; then all that share a band but
     no class yet. In bands of up to ``SMALL_BAND`` texts these are listed as
-    pairs. Larger ones are split into blocks, and each two blocks are
-    compared in one task that returns links only.
+    pairs. In larger ones, blocks of the texts outside the largest class are
+    compared with blocks of all, in tasks that return links only.
 
     Returns for each row ``doc_id, class_id`` (the smallest id of its class)
     and ``kept`` (whether the row's id is that id). Texts without words form
@@ -236,11 +257,8 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, id_col: str = "doc_id",
     pairs = side(small, "a").join(side(small, "b"), "band").where(sizes_fit & (F.col("a") < F.col("b")) & (F.col("class_a") != F.col("class_b")))
     links = links.union(_verified(pairs.select("a", "b").distinct(), bags, least))
 
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    own = F.pmod(F.xxhash64("doc_id"), blocks).cast("int")
-    large = places.where(F.col("n") > SMALL_BAND).select("band", "doc_id", "class_id", own.alias("own"), F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"))
-    large = large.select("band", "doc_id", "class_id", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"))
-    found = large.join(bags, "doc_id").groupBy("band", "low", "high").applyInArrow(_linked_in_group(least), "a long, b long")
+    large = places.where(F.col("n") > SMALL_BAND).select("band", "doc_id", "class_id", "n")
+    found = _blocks(large).join(bags, "doc_id").groupBy("band", "low", "high").applyInArrow(_linked_in_group(least), "a long, b long")
 
     classes = connected_components(links.union(found).union(alike)).withColumnRenamed("node", "doc_id")
     found = signed.select("doc_id").join(classes, "doc_id", "left").withColumn("class_id", F.coalesce("class_id", "doc_id"))

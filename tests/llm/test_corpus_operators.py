@@ -95,6 +95,21 @@ def test_near_duplicates(spark, texts, monkeypatch):
         assert {r["doc_id"]: r["class_id"] for r in near_dedup.near_duplicates(_docs(spark, texts)).collect()} == name
 
 
+def test_blocks_of_large_bands(spark, monkeypatch):
+    """All texts of different classes meet, and one outsider among many copies needs one pass."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 50)
+    schema = "band long, doc_id long, class_id long, n long"
+    copies = [(1, i, 0, 2001) for i in range(2000)] + [(1, 5000, 5000, 2001)]
+    mixed = [(2, i, i % 3, 300) for i in range(300)]
+    groups = {}
+    for r in near_dedup._blocks(spark.createDataFrame(copies + mixed, schema)).collect():
+        groups.setdefault((r["band"], r["low"], r["high"]), []).append((r["doc_id"], r["class_id"]))
+    assert sum(len(g) for (band, _, _), g in groups.items() if band == 1) <= 2000 + 41
+    met = {(a, b) for (band, _, _), g in groups.items() if band == 2 for a, x in g for b, y in g if a < b and x != y}
+    assert met == {(a, b) for a in range(300) for b in range(a + 1, 300) if a % 3 != b % 3}
+
+
+
 def test_signatures_estimate_weighted_similarity():
     rng, errors = np.random.default_rng(1), []
     for _ in range(20):

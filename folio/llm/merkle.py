@@ -1,4 +1,4 @@
-"""Merkle trees over the rows of a dataset, built and opened level by level.
+"""Merkle trees over the rows of a dataset, built and opened several levels at a time.
 
 Rows are leaves. Within a tree, every ``fanout`` consecutive nodes form a run,
 whose digests joined in order give the parent's; the last run may be shorter.
@@ -15,12 +15,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from folio.llm.frames import new_folder, remove_folder, stored
+from folio.llm.frames import stored
 
-#: Levels of up to so many nodes (under 10 MB with their proofs) are copied to every executor, larger ones are shuffled.
-SMALL_LEVEL = 2_000
-#: Nodes that one task writes, about.
-NODES_PER_TASK = 50_000
+#: A block of a tree has up to so many nodes at its foot; all levels in it are built at once.
+BLOCK_NODES = 64
 #: Stands for a node's own digest among those of its run.
 _OWN = "."
 
@@ -41,12 +39,12 @@ def siblings(proof: Column) -> Column:
     return F.replace(F.array_join(proof, ""), F.lit(_OWN), F.lit(""))
 
 
-def _numbered(rows: DataFrame, order: list[str]) -> tuple[DataFrame, int, int, int]:
+def _numbered(rows: DataFrame, order: list[str]) -> tuple[DataFrame, int]:
     """Give the rows of each tree consecutive places in the given order, however many a tree has.
 
     Rows are dealt out by ranges of tree and order; only the number of rows of
     each tree in each range is then summed up in order. Also returns the
-    number of rows, of trees, and of rows in the largest tree.
+    number of rows in the largest tree.
     """
     rows = stored(rows.withColumn("tie", F.monotonically_increasing_id()))
     keys = ["tree", *order, "tie"]
@@ -59,76 +57,77 @@ def _numbered(rows: DataFrame, order: list[str]) -> tuple[DataFrame, int, int, i
             "part",
             (F.sum("n").over(within.rowsBetween(W.unboundedPreceding, 0)) - F.col("n") - F.col("first")).alias("shift"),
             F.sum("n").over(W.partitionBy("tree")).alias("size"),
-            "n",
         )
     )
-    found = parts.agg(F.sum("n"), F.count_distinct("of"), F.max("size")).first()
-    placed = at.join(parts.drop("n"), (F.col("tree") == F.col("of")) & (F.shiftright("at", 33) == F.col("part")))
-    return placed.withColumn("place", F.col("at") + F.col("shift")).drop("of", "part", "shift", "at", "tie"), *(x or 0 for x in found)
+    largest = parts.agg(F.max("size")).first()[0] or 0
+    placed = at.join(parts, (F.col("tree") == F.col("of")) & (F.shiftright("at", 33) == F.col("part")))
+    return placed.withColumn("place", F.col("at") + F.col("shift")).drop("of", "part", "shift", "at", "tie"), largest
 
 
-def _with_runs(nodes: DataFrame, fanout: int, small: bool) -> DataFrame:
-    """Add to each node the digests of its run in order, with ``.`` for its own.
+def _block_levels(fanout: int) -> int:
+    """The most levels that a block can have."""
+    return max(k for k in range(1, 7) if k == 1 or fanout**k <= BLOCK_NODES)
 
-    Every other slot of the run is fetched by joining the level with itself on
-    the sibling's computed place.
+
+def _parents(nodes: Column, fanout: int) -> Column:
+    """Digests of the runs that consecutive nodes form."""
+    runs = F.sequence(F.lit(0), F.floor((F.size(nodes) - 1) / fanout).cast("int"))
+    return F.transform(runs, lambda run: F.sha2(F.array_join(F.slice(nodes, run * fanout + 1, fanout), ""), 256))
+
+
+def _climb(nodes: DataFrame, largest: int, fanout: int) -> tuple[list[DataFrame], DataFrame]:
+    """Build all trees from their leaves ``tree, size, place, digest``.
+
+    Returns the blocks, from the lowest layer up, as ``tree, block, levels``
+    (the digests of each level in the block, its one top node last), and the
+    roots as ``tree, digest``.
     """
-    own = F.struct(F.col("place").alias("at"), F.lit(_OWN).alias("digest"))
-    run = [own]
-    for shift in range(1, fanout):
-        slot = F.col("place") % fanout
-        place = F.col("place").bitwiseXOR(F.lit(1)) if fanout == 2 else F.col("place") - slot + (slot + shift) % fanout
-        other = nodes.select(F.col("tree").alias("tree_of"), F.struct(F.col("place").alias("at"), "digest").alias(f"sibling_{shift}"))
-        other = F.broadcast(other) if small else other
-        nodes_key = (F.col("tree") == F.col("tree_of")) & (place == F.col(f"sibling_{shift}.at"))
-        nodes = nodes.join(other, nodes_key, "left").drop("tree_of")
-        run.append(F.col(f"sibling_{shift}"))
-    ordered = F.array_sort(F.array_compact(F.array(*run)))
-    return nodes.select("tree", "size", "place", "digest", F.array_join(F.transform(ordered, lambda s: s["digest"]), "").alias("run"))
-
-
-def _climb(nodes: DataFrame, total: int, trees: int, largest: int, fanout: int) -> tuple[list[tuple[DataFrame, int]], DataFrame]:
-    """All levels of all trees from the leaves up, each with the most nodes it can have, and the roots with their heights."""
-    levels, roots = [], []
-    while True:
-        roots.append(nodes.where("size = 1").select("tree", "digest", F.lit(len(levels)).alias("height")))
-        if largest <= 1:
-            return levels, reduce(DataFrame.union, roots)
-        level = _with_runs(nodes.where("size > 1"), fanout, total <= SMALL_LEVEL)
-        level = stored(level.coalesce(1 + total // NODES_PER_TASK))
-        levels.append((level, total))
-        nodes = level.where(F.col("place") % fanout == 0).select(
-            "tree",
-            F.ceil(F.col("size") / fanout).alias("size"),
-            F.floor(F.col("place") / fanout).alias("place"),
-            F.sha2(F.replace("run", F.lit(_OWN), F.col("digest")), 256).alias("digest"),
-        )
-        total, largest = total // fanout + trees, -(-largest // fanout)
-
-
-def _descend(levels: list[tuple[DataFrame, int]], roots: DataFrame, trees: int, fanout: int) -> DataFrame:
-    """Every leaf's proof: ``tree, place, subroot, proof``. ``roots`` has each tree's height and the proof of its root."""
-    top = lambda height: roots.where(F.col("height") == height).select("tree", F.lit(0).cast("long").alias("place"), "subroot", "proof")
-    spark, above, many, read = roots.sparkSession, top(len(levels)), trees, None
-    for height in range(len(levels) - 1, -1, -1):
-        level, total = levels[height]
-        parents = above.select(F.col("tree").alias("tree_of"), F.col("place").alias("parent"), "subroot", "proof")
-        parents = F.broadcast(parents) if many <= SMALL_LEVEL else parents
-        lower = level.join(parents, (F.col("tree") == F.col("tree_of")) & (F.floor(F.col("place") / fanout) == F.col("parent")))
-        proof = F.concat(F.array("run"), F.col("proof")).alias("proof")
-        lower = lower.select("tree", "place", "subroot", proof).union(top(height)).coalesce(1 + total // NODES_PER_TASK)
-        many = total + trees
-        if height == 0:
-            above = stored(lower)
+    height = _block_levels(fanout)
+    span = fanout**height
+    layers, roots = [], [nodes.where("size = 1").select("tree", "digest")]
+    while largest > 1:
+        blocks = nodes.where("size > 1").groupBy("tree", "size", F.floor(F.col("place") / span).alias("block"))
+        blocks = blocks.agg(F.array_sort(F.collect_list(F.struct("place", "digest"))).alias("nodes"))
+        # A small tree ends within its block.
+        levels = F.size(F.filter(F.array(*[F.lit(fanout**k) for k in range(height)]), lambda nodes: nodes < F.col("size")))
+        grown = F.aggregate(F.sequence(F.lit(1), levels), F.array("nodes.digest"), lambda done, _: F.concat(done, F.array(_parents(F.element_at(done, -1), fanout))))
+        layer = stored(blocks.select("tree", "size", "block", grown.alias("levels")))
+        layers.append(layer.drop("size"))
+        top = F.element_at(F.element_at("levels", -1), 1).alias("digest")
+        nodes = layer.select("tree", F.ceil(F.col("size") / span).alias("size"), F.col("block").alias("place"), top)
+        roots.append(nodes.where("size = 1").select("tree", "digest"))
+        largest = -(-largest // span)
+    return layers, reduce(DataFrame.union, roots)
+
+
+def _path(at: Column, fanout: int) -> Column:
+    """For the node at a place of a block's foot, the run that its path crosses on each level, with ``.`` for its own slot."""
+
+    def run(level, number):
+        place = F.floor(at / F.pow(F.lit(fanout), number)).cast("int")
+        slot = place % fanout
+        return F.array_join(F.transform(F.slice(level, place - slot + 1, fanout), lambda node, k: F.when(k == slot, _OWN).otherwise(node)), "")
+
+    return F.transform(F.slice("levels", F.lit(1), F.size("levels") - 1), run)
+
+
+def _open(nodes: DataFrame, layers: list[DataFrame], fanout: int) -> DataFrame:
+    """Add to nodes with ``tree, place`` their ``proof`` up to the root of their tree."""
+    span, none = fanout ** _block_levels(fanout), F.array().cast("array<string>")
+    above = None
+    for layer in reversed(layers):
+        if above is None:
+            blocks = layer.withColumn("above", none)
         else:
-            # A checkpoint would hand on what Spark inferred from the join, and planning slows down with each level.
-            written = new_folder(spark, "proofs")
-            lower.write.parquet(written)
-            above = spark.read.parquet(written)
-        if read:
-            remove_folder(spark, read)
-        read = written if height else None
-    return above
+            blocks = layer.join(above, ["tree", "block"], "left").withColumn("above", F.coalesce("above", none))
+        if layer is not layers[0]:
+            foot = blocks.select("tree", "block", "levels", "above", F.explode(F.sequence(F.lit(0), F.size(F.element_at("levels", 1)) - 1)).alias("at"))
+            above = stored(foot.select("tree", (F.col("block") * span + F.col("at")).alias("block"), F.concat(_path(F.col("at"), fanout), "above").alias("above")))
+    if not layers:
+        return nodes.withColumn("proof", none)
+    found = nodes.withColumn("block", F.floor(F.col("place") / span)).join(blocks, ["tree", "block"], "left")
+    proof = F.coalesce(F.concat(_path(F.col("place") % span, fanout), "above"), none)
+    return found.withColumn("proof", proof).drop("block", "levels", "above")
 
 
 def merkle_manifest(rows: DataFrame, leaf: Column, tree: Column, order: Column, fanout: int = 2) -> DataFrame:
@@ -146,19 +145,15 @@ def merkle_manifest(rows: DataFrame, leaf: Column, tree: Column, order: Column,
     table gives an empty result.
     """
     name = F.coalesce(F.concat(F.lit("="), tree.cast("string")), F.lit(""))
-    leaves, *found = _numbered(rows.select(F.struct("*").alias("row"), name.alias("tree"), order.alias("rank"), leaf.alias("digest")), ["rank", "digest"])
+    leaves, largest = _numbered(rows.select(F.struct("*").alias("row"), name.alias("tree"), order.alias("rank"), leaf.alias("digest")), ["rank", "digest"])
     leaves = stored(leaves)
-    total, trees, largest = found
-    levels, roots = _climb(leaves.select("tree", "size", "place", "digest"), total, trees, largest, fanout)
+    layers, roots = _climb(leaves.select("tree", "size", "place", "digest"), largest, fanout)
 
-    upper = roots.select(F.lit("").alias("tree"), F.struct("*").alias("below"), "digest", F.col("tree").alias("rank"))
-    upper, *found = _numbered(upper, ["rank"])
+    upper, largest = _numbered(roots.select(F.lit("").alias("tree"), "digest", F.col("tree").alias("rank")), ["rank"])
     upper = stored(upper)
-    upper_levels, top = _climb(upper.select("tree", "size", "place", "digest"), *found, fanout)
+    upper_layers, top = _climb(upper.select("tree", "size", "place", "digest"), largest, fanout)
     root = (top.first() or {"digest": None})["digest"]
-    none = top.select("tree", "height", F.lit("").alias("subroot"), F.array().cast("array<string>").alias("proof"))
-    opened = _descend(upper_levels, none, 1, fanout).select("place", "proof")
-    roots = stored(upper.join(opened, "place").select("below.tree", "below.height", F.col("digest").alias("subroot"), "proof"))
+    roots = stored(_open(upper, upper_layers, fanout).select(F.col("rank").alias("tree"), F.col("digest").alias("subroot"), F.col("proof").alias("upper")))
 
-    proofs = _descend(levels, roots, trees, fanout)
-    return leaves.join(proofs, ["tree", "place"]).select("row", F.col("digest").alias("leaf"), "subroot", F.lit(root).alias("root"), "proof")
+    opened = _open(leaves, layers, fanout).join(roots, "tree")
+    return opened.select("row", F.col("digest").alias("leaf"), "subroot", F.lit(root).alias("root"), F.concat("proof", "upper").alias("proof"))

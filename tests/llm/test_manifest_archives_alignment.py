@@ -66,6 +66,18 @@ def test_merkle_of_repeated_and_of_no_rows(spark):
     assert merkle_manifest(docs.limit(0), leaf, F.col("proof"), F.col("doc_id")).count() == 0
 
 
+def test_merkle_levels_are_built_together(spark):
+    # 13 levels, which a pass for each of them would turn into hundreds of jobs.
+    context, group = spark.sparkContext, "merkle-levels"
+    context.setJobGroup(group, group)
+    docs = spark.range(5000).withColumn("leaf", digest(F.col("id")))
+    found = merkle_manifest(docs, F.col("leaf"), F.lit("en"), F.col("id"))
+    assert found.where((fold(F.col("leaf"), F.col("proof")) == F.col("root")) & (F.size("proof") == 13)).count() == 5000
+    jobs = context.statusTracker().getJobIdsForGroup(group)
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(jobs) < 90
+
+
 def test_archives_keep_every_byte(spark):
     # Pages that quote an archive, or break lines oddly, are made up for the test.
     quoted = "WARC/1.1\r\nWARC-Type: response\r\nContent-Length: 5\r\n\r\n" * 9

@@ -4,11 +4,14 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import random
+import statistics
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
 
+from folio.operators.correlation import pairwise_correlation
 from folio.operators.holdings import average_cost_pools, realized_gains
 from folio.operators.ledger import similar_names
 from folio.operators.performance import _solve_mwr
@@ -182,3 +185,24 @@ def test_similar_names_compare_every_name_of_an_isin(spark):
         ("Birch Emerging Markets Income", "GB02", "Birch Emerging Markets Equity", 0.6),
         ("Ash Old", "GB02", "Ash Old Name", 0.666667),
     }
+
+
+def test_correlation_of_tiles(spark):
+    rnd = random.Random(4)
+    days = [dt.date(2020, 1, 1) + dt.timedelta(k) for k in range(1200)]
+    base = [rnd.gauss(0, 1) for _ in days]
+    series = {f"Q{k:02}": {d: b * k / 9 + rnd.gauss(0, 1) for d, b in zip(days, base, strict=True) if rnd.random() < 0.7} for k in range(15)}
+    series["FLAT"], series["NEW"] = dict.fromkeys(days, 0.0), {d: rnd.random() for d in days[:59]}
+    rows = [(i, d, r) for i, s in series.items() for d, r in s.items()] + [("Q01", dt.date(2030, 1, 1), None)]
+    want = {}
+    for a in series:
+        for b in series:
+            both = [(series[a][d], series[b][d]) for d in series[a].keys() & series[b].keys()]
+            if a < b and len(both) >= 60 and "FLAT" not in (a, b):
+                want[a, b] = len(both), statistics.correlation(*zip(*both, strict=True))
+    returns = spark.createDataFrame(rows, "isin string, quote_date date, log_ret double")
+    for size in (1, 4, 1000):
+        got = {(r["isin_a"], r["isin_b"]): (r["common"], r["corr"]) for r in pairwise_correlation(returns, 60, size).collect()}
+        assert got.keys() == want.keys()
+        assert all(got[p][0] == n and abs(got[p][1] - c) < 1e-9 for p, (n, c) in want.items())
+    assert pairwise_correlation(returns.limit(0)).count() == 0

@@ -1,7 +1,8 @@
 """File-stream ingestion of landing feeds with Structured Streaming.
 
 New delivery files under a feed's landing directory (layout
-``<dir>/delivery_id=<id>/*.csv``) are read once each, across restarts, by
+``<dir>/delivery_id=<id>/*.csv``, or bundles whose lines end with their
+delivery's id) are read once each, across restarts, by
 the file source and appended to the feed's raw table; progress lives in the
 query's checkpoint and the Parquet file sink's commit log, so a stopped and
 restarted query neither loses nor repeats a file. Each micro-batch types, filters and audits its rows exactly
@@ -13,19 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import LongType, StructField, StructType
 
 from folio.functions.text import quote_ident
 from folio.operators.ingest import feed_properties, raw_rows, typed_cells
 from folio.plans.catalog import current_location, qualified, register, table_location
 from folio.plans.state import scope_key
+from folio.sources.csv import with_delivery
 from folio.sources.feeds import Feed
 
 
-def with_delivery(schema: StructType) -> StructType:
-    return StructType([*schema.fields, StructField("delivery_id", LongType(), True)])
-
-
 def feed_stream(spark: SparkSession, feed: Feed, source_dir: str, typed: bool = True, max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame over a feed's delivery files (declared or all-text schema) with ``delivery_id``."""
     schema = with_delivery(feed.schema if typed else feed.text_schema)

@@ -100,3 +100,14 @@ def test_raw_row_path_has_no_shuffle(spark, tmp_dir):
     assert "Exchange" not in plan
     assert "PythonUDF" not in plan and "BatchEvalPython" not in plan
     assert F is not None
+
+
+def test_bundled_deliveries(spark, tmp_dir):
+    # Made-up deliveries that share a file; each line ends with its delivery's id.
+    _write(f"{tmp_dir}/bundles/1.csv", "a,b,c,delivery_id\n2024-01-02,QZ1,1,7\n2024-01-03,QZ1,,8\n,QZ1,1,8\n")
+    _write(f"{tmp_dir}/bundles/2.csv", "a,b,c,delivery_id\n2024-01-02,QZ1,1,7\n")
+    manifest = spark.createDataFrame([(7, "x.csv"), (8, "y.csv")], "delivery_id bigint, landing_file string")
+    r = load_feed(spark, ASSET_QUOTATIONS, f"{tmp_dir}/bundles", manifest, bundled=True)
+    got = sorted(tuple(x) for x in r.table.select("quote_date_dt", "asset_price_GBP_amt", "audit_source_nm_txt").collect())
+    assert got == [("2024-01-02", 1.0, "x.csv")] * 2 + [("2024-01-03", None, "y.csv")]
+    assert (r.rows_read, r.rows_kept) == (4, 3)

@@ -66,6 +66,8 @@ def upsert_deliveries(
 
 
 HISTORY_LOG_SCHEMA = "batch_id string, load_id string"
+#: Folders that a batch's loads are dealt out to by the hash of their load_id; there may be millions of loads of a few rows.
+LOAD_PARTS = 64
 
 
 def append_history(
@@ -78,8 +80,8 @@ def append_history(
 
     ``rows`` carry ``load_id`` (the landing file) and ``delivery_id``;
     ``first_deliveries`` lists (delivery_id) of the first delivery of each
-    landing file. New rows are written partitioned by load_id into a new
-    batch directory, then the batch's load ids are logged; the history is
+    landing file. New rows are written, partitioned by the hash of load_id, into
+    a new batch directory, so a load lies in one folder; then the batch's load ids are logged; the history is
     the union of logged batches. Returns the history as stored.
     """
     log = CommitLog(spark, f"{history_root}/log", HISTORY_LOG_SCHEMA)
@@ -88,12 +90,13 @@ def append_history(
     loads = new_rows.select("load_id").distinct()
     if loads.limit(1).count() > 0:
         batch_id = new_id()
-        # Rebalance by load_id: each load's rows go to few files, and adaptive execution still splits
+        # Rebalance: each folder's rows go to few files, and adaptive execution still splits
         # a load that is much larger than the rest instead of sending it all to one task.
         (
             new_rows.drop("delivery_id")
-            .hint("rebalance", "load_id")
-            .write.partitionBy("load_id")
+            .withColumn("load_part", F.pmod(F.hash("load_id"), F.lit(LOAD_PARTS)))
+            .hint("rebalance", "load_part")
+            .write.partitionBy("load_part")
             .parquet(f"{history_root}/data/batch_id={batch_id}")
         )
         log.append(loads.select(F.lit(batch_id).alias("batch_id"), "load_id"))
@@ -106,4 +109,4 @@ def read_history(spark: SparkSession, history_root: str) -> DataFrame:
     if not batches:
         return None
     data = spark.read.option("basePath", f"{history_root}/data").parquet(*[f"{history_root}/data/batch_id={b}" for b in batches])
-    return data.drop("batch_id")
+    return data.drop("batch_id", "load_part")

@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
+from pyspark.sql import functions as F
+
 from compare import compare
 from folio.plans import jobs
+from folio.plans.incremental import append_history
 from folio.plans.refresh import refresh_all_layers
 
 
@@ -57,3 +62,13 @@ def test_refresh_resumes_after_a_stop(spark, odd_dir):
     whole = {r["table_name"]: r["rows"] for r in refresh_all_layers(spark, odd_dir, scale="one-go").collect()}
     assert whole == finished
     assert finished["gld_valuation_month_end"] == jobs.valuation_month_end(spark, odd_dir).count()
+
+
+def test_history_of_many_loads_has_few_folders(spark, tmp_dir):
+    rows = spark.range(600).select((F.col("id") % 300).alias("delivery_id"), F.col("id").alias("value"), F.format_string("%d", F.col("id") % 300).alias("load_id"))
+    firsts = spark.range(299).select(F.col("id").alias("delivery_id"))
+    for _ in range(2):
+        found = append_history(spark, f"{tmp_dir}/history", rows, firsts)
+    assert {(r["load_id"], r["value"]) for r in found.collect()} == {(str(k % 300), k) for k in range(600) if k % 300 < 299} and found.count() == 598
+    batches = os.listdir(f"{tmp_dir}/history/data")
+    assert len(batches) == 1 and len(os.listdir(f"{tmp_dir}/history/data/{batches[0]}")) < 100

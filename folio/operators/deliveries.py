@@ -34,16 +34,13 @@ def replays(manifest: DataFrame, rows_by_feed: dict[str, tuple[DataFrame, list[s
     # Only rows of replays and of the deliveries they repeat are compared: a semi-join on that
     # (small, per-file) id set runs before any row is hashed or shuffled.
     involved = rep.select("delivery_id").unionByName(rep.select(F.col("first_delivery_id").alias("delivery_id"))).distinct()
-    counts = reduce(
+    rows = reduce(
         DataFrame.unionByName,
-        [
-            df.join(involved, "delivery_id", "left_semi")
-            .select("delivery_id", content_key(cols).alias("_k"))
-            .groupBy("delivery_id", "_k")
-            .agg(F.count(F.lit(1)).alias("_c"))
-            for df, cols in rows_by_feed.values()
-        ],
+        [df.select("delivery_id", content_key(cols).alias("_k"), F.lit(name).alias("_feed")) for name, (df, cols) in rows_by_feed.items()],
     )
+    # Feeds are put together before they are grouped: Spark takes a union of equally grouped tables for
+    # grouped itself, and fails where it then splits or joins up the partitions of only some of them.
+    counts = rows.join(involved, "delivery_id", "left_semi").groupBy("delivery_id", "_k", "_feed").agg(F.count(F.lit(1)).alias("_c")).drop("_feed")
     distinct_n = counts.groupBy("delivery_id").agg(F.count(F.lit(1)).alias("_n"))
     pairs = rep.select("delivery_id", "first_delivery_id")
     rc = counts.join(pairs, "delivery_id")

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from folio.llm import queries
 from folio.llm.frames import new_folder
 from folio.llm.merkle import digest, fold, merkle_manifest, siblings
-from folio.llm.token_alignment import aligned_groups, link_counts, score_documents, write_alignment
+from folio.llm.token_alignment import TokenAligner, aligned_groups, link_counts, score_documents, write_alignment
 from folio.llm.warc import from_chunks, read_archives, row_id, to_chunks, write_archives
 
 
@@ -161,6 +161,13 @@ def test_alignment(spark):
         assert [g["start"] for g in r["groups"]] == [0, *(g["end"] for g in r["groups"])][: len(r["groups"])]
 
 
+def test_aligner_forgets_long_pieces():
+    aligner = TokenAligner(*(os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")), most_text=50_000)
+    for k in range(20):
+        assert aligner.align([f"{k}" + "漢字" * 2000])["n_groups"][0] > 0
+        assert sum(map(len, aligner.known)) < 60_000
+
+
 def test_empty_tables(spark):
     paths = [os.path.join(os.environ["TOKENIZER_DIR"], name) for name in ("byte_bpe_50k.json", "piece_bpe_32k.model")]
     archives, alignment = new_folder(spark, "archives"), new_folder(spark, "alignment")

@@ -206,3 +206,22 @@ def test_correlation_of_tiles(spark):
         assert got.keys() == want.keys()
         assert all(got[p][0] == n and abs(got[p][1] - c) < 1e-9 for p, (n, c) in want.items())
     assert pairwise_correlation(returns.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize(("few", "most"), [(100, 12), (5, 12), (5, 3)])
+def test_similar_names_find_the_best_among_names_of_frequent_words(spark, few, most):
+    # Made-up names: a few words that most of them have, and numbers that few have.
+    pick = random.Random(7)
+    made = [" ".join(pick.sample(["fund", "acc", "global", "uk", "bond", "equity"], pick.randint(1, 5)) + [str(pick.randint(1, 40))]) for _ in range(160)]
+    names, assets = made[:60], [(f"I{i // 2}", name) for i, name in enumerate(made[60:])]
+    got = similar_names(spark.createDataFrame([(n,) for n in names], "instrument_nm string"), spark.createDataFrame(assets, "isin string, asset_nm string"), few=few, most=most)
+
+    def best(name):
+        words = set(name.split())
+        scores = [(-len(words & set(a.split())) / len(words | set(a.split())), isin, a) for isin, a in assets if words & set(a.split())]
+        return min(scores, default=None)
+
+    want = {n: best(n) for n in names if best(n)}
+    assert {r.instrument_nm: (r.isin, r.matched_asset_nm, r.score) for r in got.collect()} == {
+        n: (isin if -order >= 0.5 else None, a, round(-order, 6)) for n, (order, isin, a) in want.items()
+    }

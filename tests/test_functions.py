@@ -99,3 +99,8 @@ def test_weekdays_between_brute_force(spark, start):
 def test_uk_tax_year(spark):
     df = spark.createDataFrame([(dt.date(2024, 4, 5),), (dt.date(2024, 4, 6),), (dt.date(2025, 1, 1),)], "d date")
     assert [r[0] for r in df.select(uk_tax_year(F.col("d"))).collect()] == [2023, 2024, 2024]
+
+
+def test_isin_check_spells_out_each_value_once():
+    # Inside the steps of the sum, a value would be split into characters again for every digit.
+    assert str(isin_check_holds(F.col("isin"))).count("split(isin") == 1

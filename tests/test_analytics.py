@@ -225,3 +225,9 @@ def test_similar_names_find_the_best_among_names_of_frequent_words(spark, few, m
     assert {r.instrument_nm: (r.isin, r.matched_asset_nm, r.score) for r in got.collect()} == {
         n: (isin if -order >= 0.5 else None, a, round(-order, 6)) for n, (order, isin, a) in want.items()
     }
+
+
+def test_distinct_holders_of_many_isins_keep_few_sketches_at_a_time(spark, small_dir):
+    # Buffers of a fixed size for all ISINs and years at once would be a HashAggregate.
+    plan = jobs.approx_distinct_holders(spark, small_dir)._jdf.queryExecution().executedPlan().toString()
+    assert "ObjectHashAggregate" in plan.split("Exchange")[0]

@@ -14,7 +14,8 @@ import pytest
 from folio.operators.correlation import pairwise_correlation
 from folio.operators.holdings import average_cost_pools, realized_gains
 from folio.operators.ledger import similar_names
-from folio.operators.performance import _solve_mwr
+from folio.operators.performance import _solve_mwr, rebalance_drift
+from folio.operators.valuation import account_value_monthly, valuation_month_end
 from folio.plans import jobs
 
 LEDGER_SCHEMA = "kind string, customer_id bigint, trade_date date, instrument_nm string, isin string, units double, price double, amount double, source_feed string, delivery_id bigint"
@@ -227,6 +228,24 @@ def test_similar_names_find_the_best_among_names_of_frequent_words(spark, few, m
     }
 
 
+def test_months_of_holdings_are_valued_and_summed_without_a_shuffle(spark):
+    trade = lambda day, isin, units, amount: ("isa", 1, day, "n", isin, units, 1.0, amount, "f", 1)
+    ledger = spark.createDataFrame(
+        [trade(dt.date(2025, 9, 5), "A", 10.0, 20.0), trade(dt.date(2025, 11, 3), "A", -5.0, -15.0), trade(dt.date(2025, 10, 1), "B", 1.0, 10.0)], LEDGER_SCHEMA
+    )
+    quotes = spark.createDataFrame(
+        [("A", dt.date(2025, 9, 30), 2.0), ("A", dt.date(2025, 11, 30), 4.0), ("B", dt.date(2025, 10, 31), 20.0)], "isin string, quote_date date, price_gbp double"
+    )
+    valuation = valuation_month_end(ledger, quotes, by_account=True)
+    values, drift = account_value_monthly(valuation), rebalance_drift(valuation)
+    ends = [dt.date(2025, 9, 30), dt.date(2025, 10, 31), dt.date(2025, 11, 30), dt.date(2025, 12, 31)]
+    assert {r["valuation_date"]: (r["value"], r["net_invested"]) for r in values.collect()} == dict(zip(ends, [(20.0, 20.0), (40.0, 30.0), (40.0, 15.0), (40.0, 15.0)], strict=True))
+    assert {r["valuation_date"]: r["drift"] for r in drift.collect()} == dict.fromkeys(ends[1:], 0.5)
+    for result in (values, drift):
+        above, below = result._jdf.queryExecution().executedPlan().toString().split("Generate posexplode")[:2]
+        assert "Exchange" not in above and "Exchange" in below
+
+
 def test_distinct_holders_of_many_isins_keep_few_sketches_at_a_time(spark, small_dir):
     # Buffers of a fixed size for all ISINs and years at once would be a HashAggregate.
     plan = jobs.approx_distinct_holders(spark, small_dir)._jdf.queryExecution().executedPlan().toString()

@@ -72,23 +72,35 @@ def business_date(feed: Feed) -> Column:
     return parse_uk_date(F.col("Date"))
 
 
-def late_rows(dated: DataFrame) -> DataFrame:
+def dates_received(cells_by_feed: dict[Feed, DataFrame]) -> DataFrame:
+    """The business dates in each delivery: ``delivery_id, feed_nm, dates``, an array of each ``day`` and its number of ``rows``.
+
+    Rows are counted by date before anything else, so a delivery of any size
+    becomes one row, no longer than the calendar.
+    """
+    dated = [cells.select("delivery_id", F.lit(f.name).alias("feed_nm"), business_date(f).alias("day")) for f, cells in cells_by_feed.items()]
+    counts = reduce(DataFrame.unionByName, dated).where(F.col("day").isNotNull()).groupBy("delivery_id", "feed_nm", "day").agg(F.count(F.lit(1)).alias("rows"))
+    return counts.groupBy("delivery_id", "feed_nm").agg(F.collect_list(F.struct("day", "rows")).alias("dates"))
+
+
+def late_rows(received: DataFrame) -> DataFrame:
     """Deliveries holding rows dated before the latest date of earlier-landed deliveries of their stream.
 
-    ``dated``: delivery_id, feed_nm, customer_id, landed_ts, bdate (replays
-    excluded). Rows are reduced to one summary per delivery before the
-    per-stream window, so a window partition holds one row per delivery.
+    ``received``: delivery_id, feed_nm, customer_id, landed_ts and the
+    ``dates`` of :func:`dates_received` (replays excluded). The per-stream
+    window holds one row per delivery.
     """
-    per_del = dated.groupBy("delivery_id", "feed_nm", "customer_id", "landed_ts").agg(F.max("bdate").alias("_max"))
     w = (
         Window.partitionBy("feed_nm", "customer_id")
         .orderBy(F.unix_micros(F.col("landed_ts").cast("timestamp")))
         .rangeBetween(Window.unboundedPreceding, -1)
     )
-    prior = per_del.withColumn("_prior", F.max("_max").over(w)).select("delivery_id", "_prior")
-    j = dated.join(prior, "delivery_id").where(F.col("bdate") < F.col("_prior"))
-    return j.groupBy("delivery_id", "feed_nm", "customer_id", "landed_ts").agg(
-        F.count(F.lit(1)).alias("late_rows"), F.max(F.datediff("_prior", "bdate")).cast("int").alias("max_lag_days")
+    j = received.withColumn("_prior", F.max(F.array_max("dates.day")).over(w))
+    late = j.withColumn("_late", F.filter("dates", lambda d: d["day"] < F.col("_prior"))).where(F.size("_late") > 0)
+    return late.select(
+        "delivery_id", "feed_nm", "customer_id", "landed_ts",
+        F.aggregate("_late", F.lit(0).cast("bigint"), lambda n, d: n + d["rows"]).alias("late_rows"),
+        F.datediff("_prior", F.array_min("_late.day")).cast("int").alias("max_lag_days"),
     )
 
 

@@ -45,3 +45,10 @@ def test_scans_read_only_needed_columns(spark, small_dir):
 def test_top_k_uses_window_group_limit(spark, small_dir):
     plan = plan_text(jobs.top_movers_monthly(spark, small_dir))
     assert "WindowGroupLimit" in plan
+
+
+@pytest.mark.parametrize(("build", "reads"), [(lambda lz: jobs.late_deliveries(lz.spark, lz.root), 1)])
+def test_feeds_meet_the_manifest_together(spark, small_dir, build, reads):
+    """A join for each feed would keep as many sorted tables in one task."""
+    plan = plan_text(build(jobs.Landing(spark, small_dir)))
+    assert sum("FileScan" in line and "landing_manifest.parquet" in line for line in plan.splitlines()) == reads

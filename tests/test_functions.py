@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from folio.functions.dates import parse_iso_date, parse_uk_date, uk_tax_year, weekdays_between
 from folio.functions.isin import isin_check_holds, isin_valid_format
 from folio.functions.numbers import clean_number, lenient_double, literal_double, strict_int, strict_long
-from folio.functions.text import clean_code, clean_text, norm_name, trim_ws
+from folio.functions.text import clean_code, clean_text, collapse_ws, norm_name, trim_ws
 
 
 def one_col(spark, values, expr):
@@ -24,6 +24,16 @@ def test_clean_number(spark):
     assert got == [1234.5, 1234.5, 12.3, -12.3, -12.3, 12.3, None, None, None, None, 0.5, -0.5, -7.0, 12.0, -3.0]
 
 
+def test_clean_number_with_line_ends(spark):
+    """Cells, made up for this test, that only look like plain decimals."""
+    assert one_col(spark, ["1.5\n", "1.5\u0085", "-2\u2028", "( 3 )", "1.5d", "1e3", "+4."], clean_number) == [1.5, 1.5, -2.0, -3.0, None, None, 4.0]
+
+
+def test_collapse_ws_on_every_kind_of_text(spark):
+    texts = ["plain text", "two  spaces", " before", "after ", "a\u00a0b", "tab\tin", "é è", " ", "", None]
+    assert one_col(spark, texts, collapse_ws) == ["plain text", "two spaces", "before", "after", "a b", "tab in", "é è", "", "", None]
+
+
 def test_lenient_double_matches_csv_typing(spark):
     vals = ["12.5", " 12.5 ", "1e3", "-1E-2", "NaN", "Inf", "-Inf", "Infinity", "abc", "1,234.50", "£12", "(5.00)", "", None]
     got = one_col(spark, vals, lenient_double)

@@ -17,6 +17,7 @@ from folio.functions.dates import LAST_DAY, parse_uk_date, uk_tax_year
 from folio.functions.numbers import clean_number
 from folio.functions.text import trim_ws
 from folio.sources.feeds import Feed
+from folio.sources.landing import Landing, owner
 
 CATEGORIES = ("deposits", "withdrawals", "purchases", "sales", "fees", "interest", "dividends", "other")
 PENNY = 0.005
@@ -38,10 +39,10 @@ def category(details: Column) -> Column:
 
 
 def cash_ledger(rows: DataFrame, feed: Feed) -> DataFrame:
-    """Typed, categorised cash rows of one feed (replays already removed), dated rows only."""
+    """Typed, categorised cash rows of one feed, dated rows only; with ``customer_id`` where the rows carry it."""
     return rows.select(
         F.lit(feed.kind).alias("kind"),
-        F.col("customer_id").cast("bigint").alias("customer_id"),
+        *owner(rows),
         parse_uk_date(F.col("Date")).alias("day"),
         trim_ws(F.col("Details")).alias("details"),
         category(F.col("Details")).alias("category"),
@@ -51,8 +52,11 @@ def cash_ledger(rows: DataFrame, feed: Feed) -> DataFrame:
     ).where(F.col("day").isNotNull())
 
 
-def union_ledgers(parts: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+def union_ledgers(landing: Landing, feeds: tuple[Feed, ...]) -> DataFrame:
+    """Cash rows of several feeds without replays, typed before all of them meet the manifest in one join."""
+    parts = [cash_ledger(landing.cells(f), f).withColumn("feed_nm", F.lit(f.name)) for f in feeds]
+    rows = landing.delivered(reduce(DataFrame.unionByName, parts))
+    return rows.select("kind", "customer_id", "day", "details", "category", "amount", "stated_balance", "delivery_id")
 
 
 def daily_reconciliation(ledger: DataFrame) -> DataFrame:

@@ -32,10 +32,6 @@ from folio.sources.feeds import (
     DIM_ASSET,
     DIM_CUSTOMER,
     FEEDS,
-    FUND_PLATFORM,
-    ISA_TRANSACTIONS,
-    PENSION_TRANSACTIONS,
-    SHARE_PLAN,
 )
 from folio.sources.landing import Landing
 
@@ -72,12 +68,10 @@ def _steps(spark: SparkSession, lz: Landing) -> list[tuple[str, str, Callable[[]
         return publish(qts.dedupe_quotes(curated("slv_asset_quotations").join(replay, "delivery_id", "left")), "curated", "slv_quotes_daily", "Daily price per ISIN")
 
     def ledger():
-        rows = {f.name: lz.rows(f, drop_replays=True) for f in (ISA_TRANSACTIONS, PENSION_TRANSACTIONS, FUND_PLATFORM, SHARE_PLAN)}
-        return publish(led.build_ledger(rows, lz.cells(DIM_ASSET)), "curated", "slv_trade_ledger", "Signed trades of every statement feed")
+        return publish(led.build_ledger(lz), "curated", "slv_trade_ledger", "Signed trades of every statement feed")
 
     def cash():
-        parts = [cash_ops.cash_ledger(lz.rows(f, drop_replays=True), f) for f in CASH_FEEDS]
-        return publish(cash_ops.union_ledgers(parts), "curated", "slv_cash_ledger", "Typed, categorised cash rows")
+        return publish(cash_ops.union_ledgers(lz, CASH_FEEDS), "curated", "slv_cash_ledger", "Typed, categorised cash rows")
 
     steps += [
         ("curated", "slv_asset_quotations", std_quotes),

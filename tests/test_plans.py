@@ -47,8 +47,8 @@ def test_top_k_uses_window_group_limit(spark, small_dir):
     assert "WindowGroupLimit" in plan
 
 
-@pytest.mark.parametrize(("build", "reads"), [(lambda lz: jobs.late_deliveries(lz.spark, lz.root), 1)])
+@pytest.mark.parametrize(("build", "reads"), [(jobs.ledger_of, 3), (jobs.cash_of, 1), (lambda lz: jobs.late_deliveries(lz.spark, lz.root), 1)])
 def test_feeds_meet_the_manifest_together(spark, small_dir, build, reads):
-    """A join for each feed would keep as many sorted tables in one task."""
+    """A join for each feed would keep as many sorted tables in one task; only share plans, of which the latest is sought first, read it twice on their own."""
     plan = plan_text(build(jobs.Landing(spark, small_dir)))
     assert sum("FileScan" in line and "landing_manifest.parquet" in line for line in plan.splitlines()) == reads

@@ -52,3 +52,9 @@ def test_feeds_meet_the_manifest_together(spark, small_dir, build, reads):
     """A join for each feed would keep as many sorted tables in one task; only share plans, of which the latest is sought first, read it twice on their own."""
     plan = plan_text(build(jobs.Landing(spark, small_dir)))
     assert sum("FileScan" in line and "landing_manifest.parquet" in line for line in plan.splitlines()) == reads
+
+
+@pytest.mark.parametrize("name", ["unrealized_gains"])
+def test_statements_are_read_once(spark, small_dir, name):
+    """A job that uses the trade ledger twice reads its stored copy."""
+    assert "isa_transactions_statement.parquet" not in plan_text(getattr(jobs, name)(spark, small_dir))

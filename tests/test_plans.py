@@ -54,7 +54,7 @@ def test_feeds_meet_the_manifest_together(spark, small_dir, build, reads):
     assert sum("FileScan" in line and "landing_manifest.parquet" in line for line in plan.splitlines()) == reads
 
 
-@pytest.mark.parametrize("name", ["unrealized_gains"])
+@pytest.mark.parametrize("name", ["unrealized_gains", "money_weighted_return"])
 def test_statements_are_read_once(spark, small_dir, name):
-    """A job that uses the trade ledger twice reads its stored copy."""
+    """Both jobs use the trade ledger twice and read its stored copy."""
     assert "isa_transactions_statement.parquet" not in plan_text(getattr(jobs, name)(spark, small_dir))

@@ -67,16 +67,19 @@ class _Lanes:
 
 
 class _Context:
-    """For each context the id that followed it lately, and how often it held."""
+    """For each context the id that followed it lately, and how often it held: one number, so that both are found at once."""
 
     def __init__(self, slots: int) -> None:
-        self.name, self.held = np.zeros(slots, np.int32), np.zeros(slots, np.uint8)
+        self.known = np.zeros(slots, np.int32)
+
+    def find(self, slot: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        known = self.known.take(slot)
+        return known >> 8, known & 255
 
     def learn(self, slot: np.ndarray, ids: np.ndarray) -> None:
-        name, held = self.name[slot], self.held[slot]
+        name, held = self.find(slot)
         right = name == ids
-        self.name[slot] = np.where(right | (held > 1), name, ids)
-        self.held[slot] = np.where(right, np.minimum(held, 254) + 1, held >> 1)
+        self.known[slot] = (np.where(right | (held > 1), name, ids) << 8) | np.where(right, np.minimum(held, 254) + 1, held >> 1)
 
 
 class _Model:
@@ -96,8 +99,9 @@ class _Model:
 
     def _refresh(self) -> None:
         upto = np.concatenate([[0], np.cumsum(self.counts)])
-        self.upto = np.arange(self.vocabulary + 1) + upto * ((1 << _ID_BITS) - self.vocabulary) // upto[-1]
-        #: The id at every 64th place, found when first asked for.
+        self.upto = (np.arange(self.vocabulary + 1) + upto * ((1 << _ID_BITS) - self.vocabulary) // upto[-1]).astype(np.int32)
+        self.sizes = np.diff(self.upto)
+        #: The id at every 16th place, found when first asked for.
         self.marks = None
         weights = self.right * ((1 << _WEIGHT_BITS) - 2) // self.right.sum(axis=1, keepdims=True)
         self.rest = (1 << _WEIGHT_BITS) - weights[:, 0] - weights[:, 1]
@@ -109,28 +113,28 @@ class _Model:
 
     def predict(self, before: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, ...]:
         """The ids named by two ids and by one, their extra shares, the weight of frequencies, and the record that set them."""
-        (two, sure_two), (one, sure_one) = ((c.name[s], c.held[s]) for c, s in zip(self.contexts, self.slots(before, last), strict=True))
-        record = (np.minimum(sure_two, 7) << 3) + np.minimum(sure_one, 7) + ((two == one).view(np.uint8) << 6)
-        return two, one, self.shares[0][record], self.shares[1][record], self.rest[record], record
+        (two, sure_two), (one, sure_one) = (c.find(s) for c, s in zip(self.contexts, self.slots(before, last), strict=True))
+        record = (np.minimum(sure_two, 7) << 3) + np.minimum(sure_one, 7) + ((two == one) * np.int32(64))
+        return two, one, self.shares[0].take(record), self.shares[1].take(record), self.rest.take(record), record
 
     def part(self, ids: np.ndarray, two: np.ndarray, one: np.ndarray, share_two: np.ndarray, share_one: np.ndarray, rest: np.ndarray, _) -> tuple[np.ndarray, np.ndarray]:
         """Where the ids' shares start, and their sizes."""
-        start, end = self.upto[ids], self.upto[ids + 1]
         return (
-            rest * start + share_two * (two < ids) + share_one * (one < ids),
-            rest * (end - start) + share_two * (two == ids) + share_one * (one == ids),
+            rest * self.upto.take(ids) + share_two * (two < ids) + share_one * (one < ids),
+            rest * self.sizes.take(ids) + share_two * (two == ids) + share_one * (one == ids),
         )
 
     def find(self, place: np.ndarray, two: np.ndarray, one: np.ndarray, share_two: np.ndarray, share_one: np.ndarray, rest: np.ndarray, _) -> np.ndarray:
         """The ids whose shares hold the places: extra shares, which come first in their id's, are taken out."""
-        place = place - np.clip(place - rest * self.upto[one] - share_two * (two < one), 0, share_one)
-        place -= np.clip(place - rest * self.upto[two], 0, share_two)
+        place = place - np.minimum(np.maximum(place - rest * self.upto.take(one) - share_two * (two < one), 0), share_one)
+        place -= np.minimum(np.maximum(place - rest * self.upto.take(two), 0), share_two)
         place //= rest
         if self.marks is None:
-            self.marks = np.searchsorted(self.upto, np.arange(0, (1 << _ID_BITS) + 64, 64), "right") - 1
-        ids = self.marks[place >> 6]
-        unsure = np.flatnonzero(ids != self.marks[(place >> 6) + 1])
-        ids[unsure] = np.searchsorted(self.upto, place[unsure], "right") - 1
+            self.marks = np.repeat(np.arange(self.vocabulary + 1, dtype=np.int32), np.diff((self.upto + 15) >> 4, append=(1 << _ID_BITS - 4) + 1))
+        mark = place >> 4
+        ids = self.marks.take(mark)
+        unsure = np.flatnonzero(ids != self.marks.take(mark + 1))
+        ids[unsure] = np.searchsorted(self.upto, place[unsure].astype(np.int32), "right") - 1
         return ids
 
     def learn(self, before: np.ndarray, last: np.ndarray, ids: np.ndarray, two: np.ndarray, one: np.ndarray, record: np.ndarray) -> None:

@@ -66,7 +66,7 @@ class PieceEncoder:
         """Ids of the pieces with these numbers, in a row."""
         sizes = self.sizes[at]
         skip = self.begin[at] - np.cumsum(sizes) + sizes
-        return self.pool[np.repeat(skip, sizes) + np.arange(sizes.sum())]
+        return self.pool.take(np.repeat(skip, sizes) + np.arange(sizes.sum()))
 
     def _learn(self, pieces: list[str]) -> None:
         """Encode new pieces many at a time, held apart by a sign or special token that they don't join with."""
@@ -81,8 +81,9 @@ class PieceEncoder:
             n += len(ids)
 
         for mark_id, mark, fits in self.marks:
-            plain = [i for i in left if fits.fullmatch(pieces[i])]
-            others = [i for i in left if not fits.fullmatch(pieces[i])]
+            plain, others = [], []
+            for i in left:
+                (plain if fits.fullmatch(pieces[i]) else others).append(i)
             for at in range(0, len(plain), 50):
                 group = plain[at : at + 50]
                 text = "".join([pieces[i] + mark for i in group])
@@ -123,7 +124,9 @@ class PieceEncoder:
             self._forget()
         pieces, counts = self._split(texts)
         distinct = pieces.dictionary_encode()
-        numbers = np.fromiter(map(self.known.__getitem__, distinct.dictionary.to_pylist()), np.int64, len(distinct.dictionary))
+        # As numpy objects: Arrow's own lists of bytes take several times as long.
+        found = distinct.dictionary.to_numpy(zero_copy_only=False).tolist()
+        numbers = np.fromiter(map(self.known.__getitem__, found), np.int64, len(found))
         if new := len(self.known) - len(self.uses):
             self._learn([p.decode() for p in islice(reversed(self.known), new)][::-1])
         at = numbers[distinct.indices.to_numpy()]

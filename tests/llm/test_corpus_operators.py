@@ -216,6 +216,11 @@ def test_range_coder_round_trip(ids):
         decode_ids(block[:-1] + bytes([block[-1] ^ 1]))
 
 
+def test_range_coder_with_the_largest_vocabulary():
+    ids = np.tile(np.array([1_999_999, 0, 1_999_998, 1_048_577], np.uint32), 700)
+    assert (decode_ids(encode_ids(ids, 2_000_000)) == ids).all()
+
+
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_piecewise_ids_equal_whole_ids(name):
     rnd, path = random.Random(3), os.path.join(os.environ["TOKENIZER_DIR"], name)
